@@ -19,7 +19,7 @@ from shelfwise.operators import summary as summary_ops
 from shelfwise.operators.priority import priority_classification as classify_scores
 from shelfwise.operators.priority import priority_threshold_sweep as sweep_scores
 from shelfwise.plans.context import Plan
-from shelfwise.plans.storage import run_folder
+from shelfwise.plans.storage import run_folder, shared_root
 from shelfwise.plans.writers import subfolder, write_and_read, write_branch_forms, write_table
 from shelfwise.sources import lookups
 from shelfwise.sources import sales as sales_src
@@ -402,3 +402,99 @@ def dead_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
     p = Plan(spark, base_dir)
     return run(p.branch_stock, p.inputs.sale_records, p.locations)
+
+
+# --- groups, estimates and learned reports -----------------------------------------------------
+
+
+def identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes linked through shared barcodes, with their group."""
+    from shelfwise.operators.identity import identity_groups as run
+
+    p = Plan(spark, base_dir)
+    shared_root(spark)
+    return run(p.report, p.inputs.sale_records)
+
+
+def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct products sold per branch and month."""
+    from shelfwise.operators.approx import approx_distinct_products as run
+
+    return run(Plan(spark, base_dir).branch_lines)
+
+
+def approx_line_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 of sale line cost per branch."""
+    from shelfwise.operators.approx import approx_line_value_quantiles as run
+
+    return run(Plan(spark, base_dir).branch_lines)
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chain's twenty best-selling products by units."""
+    from shelfwise.operators.approx import top_products
+
+    return top_products(Plan(spark, base_dir).inputs.sale_records, 20)
+
+
+def abc_class_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit classes learned from sales for held-out and unscored form products."""
+    from shelfwise.operators.learning import abc_class_imputation as run
+    from shelfwise.operators.learning import product_features
+
+    p = Plan(spark, base_dir)
+    shared_root(spark)
+    features = product_features(p.inputs.sale_records, p.clean).checkpoint()
+    unscored = p.detail.where(~F.col("has_scores")).select("code")
+    return run(p.scores, features, unscored)
+
+
+def demand_forecast_next_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's unit sales per branch and product."""
+    from shelfwise.operators.learning import demand_forecast_next_month as run
+
+    return run(Plan(spark, base_dir).monthly)
+
+
+def sales_anomaly_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales lines with unusual quantity or unit cost for their branch and product."""
+    from shelfwise.operators.planning import sales_anomaly_lines as run
+
+    return run(Plan(spark, base_dir).branch_lines)
+
+
+def inter_branch_transfer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggested moves of surplus stock to branches lacking the product."""
+    from shelfwise.operators.planning import inter_branch_transfer_candidates as run
+
+    return run(Plan(spark, base_dir).detail)
+
+
+# --- incremental and merged loads -------------------------------------------------------------
+
+
+def incremental_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales loaded batch by batch in arrival order (one batch per arrival quarter)."""
+    from shelfwise.sources.incremental import IncrementalSalesLoader, arrival_batches
+
+    p = Plan(spark, base_dir)
+    loader = IncrementalSalesLoader(spark, run_folder(spark, "incremental_sales"))
+    batched = arrival_batches(p.inputs.sale_records)
+    n = batched.select(F.max("_batch")).first()[0]
+    for b in range(0 if n is None else n + 1):
+        loader.load_batch(b, batched.where(F.col("_batch") == b).drop("_batch"))
+    return loader.table()
+
+
+def upsert_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current request table, merged from entries one entry day at a time."""
+    from shelfwise.sources.request_table import RequestTable
+
+    p = Plan(spark, base_dir)
+    table = RequestTable(spark, run_folder(spark, "requests"))
+    entries = p.inputs.order_requests.withColumn("_day", F.unix_date(F.to_date("entered_at")))
+    days = entries.select(F.min("_day"), F.max("_day")).first()
+    if days[0] is not None:
+        for d in range(days[0], days[1] + 1):
+            table.merge(str(d), entries.where(F.col("_day") == d).drop("_day"))
+    return table.current()
