@@ -17,26 +17,46 @@ from shelfwise.operators import locations as loc
 from shelfwise.operators.topk import top_k_per_group
 
 
-def dedupe_lines(sale_records: DataFrame) -> DataFrame:
-    """One row per ``line_id``; export repeats are identical copies."""
-    return sale_records.dropDuplicates(["line_id"])
+LINE_COLUMNS = ("sale_date", "warehouse", "code", "sku", "quantity", "cogs", "loaded_at")
+ROLLUP_COLUMNS = ("sale_date", "warehouse", "code", "quantity", "cogs")
 
 
-def normalized_sales(sale_records: DataFrame) -> DataFrame:
+def dedupe_lines(sale_records: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
+    """One row per ``line_id`` with the given columns.
+
+    Export repeats are identical copies, so a ``distinct`` over the line id
+    and the needed columns keeps exactly one row per line. It is a hash
+    aggregation on a projection: only the columns a job needs are shuffled.
+    """
+    return sale_records.select("line_id", *columns).distinct()
+
+
+def normalized_sales(sale_records: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     """Deduplicated lines with normalised ``code`` and ``sku`` keys."""
-    return dedupe_lines(sale_records).withColumns(
-        {"code": normalize_key("code"), "sku": normalize_key("sku")}
-    )
+    lines = dedupe_lines(sale_records, columns)
+    keys = {c: normalize_key(c) for c in ("code", "sku") if c in columns}
+    return lines.withColumns(keys)
 
 
-def branch_sales(sale_records: DataFrame, locations: DataFrame) -> DataFrame:
+def branch_sales(sale_records: DataFrame, locations: DataFrame, columns=ROLLUP_COLUMNS) -> DataFrame:
     """Deduplicated lines of branch members, with ``branch_id``.
 
     A branch's sales are the lines whose warehouse label equals one of its
-    member labels exactly. The member table is a broadcast configuration table.
+    member labels exactly. The member table is a broadcast configuration
+    table, joined before the dedupe so other warehouses' lines never shuffle.
     """
     members = loc.branch_members(locations).select("warehouse", "branch_id")
-    return normalized_sales(sale_records).join(members, "warehouse", "inner")
+    cols = tuple(dict.fromkeys(("warehouse", *columns)))
+    lines = sale_records.select("line_id", *cols).join(members, "warehouse", "inner")
+    lines = lines.distinct()
+    keys = {c: normalize_key(c) for c in ("code", "sku") if c in cols}
+    return lines.withColumns(keys)
+
+
+def assign_branches(lines: DataFrame, locations: DataFrame) -> DataFrame:
+    """Branch member lines of already deduplicated, normalised lines."""
+    members = loc.branch_members(locations).select("warehouse", "branch_id")
+    return lines.join(members, "warehouse", "inner")
 
 
 def _totals(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -47,9 +67,15 @@ def _totals(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def warehouse_sales_totals(sale_records: DataFrame) -> DataFrame:
-    """Lines, quantity and cost of all sales history per exact warehouse label."""
-    sales = dedupe_lines(sale_records).where(F.col("warehouse").isNotNull())
+def warehouse_sales_totals(sale_records: DataFrame, deduped: DataFrame | None = None) -> DataFrame:
+    """Lines, quantity and cost of all sales history per exact warehouse label.
+
+    ``deduped`` may pass lines already reduced to one per line id, so a plan
+    that also rolls up branch sales shuffles the sales lines only once.
+    """
+    if deduped is None:
+        deduped = dedupe_lines(sale_records, ("warehouse", "quantity", "cogs"))
+    sales = deduped.where(F.col("warehouse").isNotNull())
     return _totals(sales, ["warehouse"]).select("warehouse", "lines", "quantity", "cogs")
 
 
@@ -174,7 +200,7 @@ def delay_days(sale_date: str = "sale_date", loaded_at: str = "loaded_at"):
 
 def late_sales_report(sale_records: DataFrame, late_after_days: int = 3) -> DataFrame:
     """Per sale month: lines, late lines and the longest delay in days."""
-    sales = dedupe_lines(sale_records).where(F.col("sale_date").isNotNull())
+    sales = dedupe_lines(sale_records, ("sale_date", "loaded_at")).where(F.col("sale_date").isNotNull())
     sales = sales.withColumn("_delay", delay_days())
     return sales.groupBy(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
@@ -213,7 +239,7 @@ def top_sellers_per_branch(
 ) -> DataFrame:
     """Each branch's k best-selling codes by units over the last ``days`` days."""
     end = last_sale_date(sale_records)
-    sales = branch_sales(sale_records, locations).where(
+    sales = branch_sales(sale_records, locations, ("sale_date", "code", "quantity")).where(
         F.col("code").isNotNull()
         & F.col("quantity").isNotNull()
         & (F.col("sale_date") > F.date_sub(end, days))
@@ -247,7 +273,9 @@ def category_sales_by_month(sale_records: DataFrame, stock_report: DataFrame) ->
     aggregation that absorbs hot codes), and only that is joined to the
     code-to-category table.
     """
-    sales = normalized_sales(sale_records).where(F.col("sale_date").isNotNull())
+    sales = normalized_sales(sale_records, ("sale_date", "code", "quantity", "cogs")).where(
+        F.col("sale_date").isNotNull()
+    )
     per_code = sales.groupBy(
         "code", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
     ).agg(

@@ -1,8 +1,13 @@
 """The replenishment plan over one input folder, built lazily step by step.
 
 ``Plan`` wires the operators together once; a job asks for the frames it
-needs and Spark plans only those. Nothing here triggers an action except the
-size checks of the configuration tables.
+needs and Spark plans only those. Two frames are materialised when first
+used, because several branches of the plan read them: the clean stock lines
+(read by the central audit, the member lines and the first positions) and
+the form detail (read by the form, its line numbers, request checks and the
+summaries). They are checkpointed to the session's shared checkpoint folder,
+which also cuts their lineage. The size checks of the configuration tables
+are the only other actions.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import allocation, form, locations as loc, requests, sales, stock, summary
+from shelfwise.plans.storage import shared_root
 from shelfwise.settings import PriorityLimits
 from shelfwise.sources import lookups
 from shelfwise.sources.requests import current_requests
@@ -42,7 +48,8 @@ class Plan:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return stock.clean_stock(self.report, self.locations, self.inputs.category_keep)
+        shared_root(self.spark)
+        return stock.clean_stock(self.report, self.locations, self.inputs.category_keep).checkpoint()
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -57,9 +64,14 @@ class Plan:
         return stock.branch_stock(self.stock_rows)
 
     # sales ----------------------------------------------------------------------
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """One row per sales line id with the roll-up columns, keys normalised."""
+        return sales.normalized_sales(self.inputs.sale_records, sales.ROLLUP_COLUMNS)
+
     @cached_property
     def branch_lines(self) -> DataFrame:
-        return sales.branch_sales(self.inputs.sale_records, self.locations)
+        return sales.assign_branches(self.sales_lines, self.locations)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -71,7 +83,7 @@ class Plan:
 
     @cached_property
     def warehouse_totals(self) -> DataFrame:
-        return sales.warehouse_sales_totals(self.inputs.sale_records)
+        return sales.warehouse_sales_totals(self.inputs.sale_records, self.sales_lines)
 
     @cached_property
     def warehouse_shares(self) -> DataFrame:
@@ -101,10 +113,11 @@ class Plan:
     # form -----------------------------------------------------------------------
     @cached_property
     def detail(self) -> DataFrame:
+        shared_root(self.spark)
         return form.form_detail(
             self.branch_stock, self.delisted, self.avg_sales, self.allocation,
             self.boxes, self.scores, self.limits,
-        )
+        ).checkpoint()
 
     @cached_property
     def numbered(self) -> DataFrame:

@@ -18,8 +18,8 @@ REQUEST_COLUMNS = ["branch_id", "code", "request_id", "requested_qty", "entered_
 
 
 def request_entries(order_requests: DataFrame) -> DataFrame:
-    """Entries with trimmed codes, one per request id."""
-    return order_requests.dropDuplicates(["request_id"]).withColumn("code", trim_blanks("code"))
+    """Entries with trimmed codes, one per request id (repeats are identical copies)."""
+    return order_requests.distinct().withColumn("code", trim_blanks("code"))
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
