@@ -14,7 +14,7 @@ which are kept on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import settings
@@ -110,9 +110,15 @@ def line_order_key():
 
 
 def number_lines(detail: DataFrame) -> DataFrame:
-    """Adds ``line_no`` 1, 2, 3 ... within each branch in form order."""
-    w = Window.partitionBy("branch_id").orderBy(*line_order_key())
-    return detail.withColumn("line_no", F.row_number().over(w))
+    """Adds ``line_no`` 1, 2, 3 ... within each branch in form order.
+
+    Identities are unique within a branch, so the order has no ties. The
+    numbering is range-partitioned, so a large branch is numbered by many
+    tasks (see ``operators.numbering``).
+    """
+    from shelfwise.operators.numbering import number_within_groups
+
+    return number_within_groups(detail, "branch_id", line_order_key(), "line_no")
 
 
 def form_line_order(numbered: DataFrame) -> DataFrame:

@@ -230,3 +230,19 @@ def test_no_python_udfs_in_form_plan(spark, sf001):
     plan = out.getvalue()
     assert "Physical Plan" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_number_within_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from shelfwise.operators.numbering import number_within_groups
+
+    # One hot group holding most rows, several small ones, and a null group.
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).when(F.col("id") % 10 == 9, F.lit(None))
+        .otherwise(F.concat(F.lit("g"), (F.col("id") % 13).cast("string"))).alias("g"),
+        ((F.col("id") * 7919) % 5000).alias("k"),
+    )
+    got = number_within_groups(df, "g", [F.col("k")], "n", partitions=7)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert spark_rows(got.select("g", "k", "n")) == spark_rows(want.select("g", "k", "n"))
