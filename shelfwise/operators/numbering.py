@@ -44,9 +44,14 @@ def number_within_groups(
     )
     before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", group_col, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+        F.col("_part").alias("_o_part"),
+        F.col(group_col).alias("_o_group"),
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    numbered = staged.join(offsets, ["_part", group_col], "inner")
+    # Null-safe on the group so a null group is numbered like any other.
+    cond = (staged["_part"] == offsets["_o_part"]) & staged[group_col].eqNullSafe(offsets["_o_group"])
+    numbered = staged.join(offsets, cond, "inner")
     return numbered.withColumn(
         out_col, (F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)).cast("int")
-    ).drop("_part", "_id", "_first", "_before")
+    ).drop("_part", "_id", "_first", "_before", "_o_part", "_o_group")
