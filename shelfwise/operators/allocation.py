@@ -3,7 +3,7 @@
 Each branch is offered its share of every central product, where the share is
 the branch's part of non-central sales cost. Shares and per-branch tables are
 small (one row per warehouse label or per branch); the totals they need are
-scalar subqueries, not windows over a single partition.
+one-row aggregates joined back, not windows over a single partition.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ def warehouse_sales_share(totals: DataFrame, locations: DataFrame) -> DataFrame:
     exact decimal ratio rounded half to even; null when the total is 0.
     """
     rows = totals.join(loc.central_labels(locations), "warehouse", "left_anti")
-    total = rows.select(F.sum("cogs")).scalar()
-    share = decimal_half_even_ratio(F.col("cogs"), total, places=2)
-    return rows.select("warehouse", "cogs", share.cast("double").alias("share"))
+    # The total is a one-row aggregate of the same rows, joined back in the same
+    # plan so the sales shuffle behind ``rows`` is computed once and reused.
+    total = F.broadcast(rows.agg(F.sum("cogs").alias("_total")))
+    share = decimal_half_even_ratio(F.col("cogs"), F.col("_total"), places=2)
+    return rows.crossJoin(total).select("warehouse", "cogs", share.cast("double").alias("share"))
 
 
 def branch_share(shares: DataFrame, locations: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def line_order_key():
     return [F.col("priority"), F.col("is_fallback"), *[F.col(c) for c in IDENTITY]]
 
 
-def number_lines(detail: DataFrame) -> DataFrame:
+def number_lines(detail: DataFrame, stage=None) -> DataFrame:
     """Adds ``line_no`` 1, 2, 3 ... within each branch in form order.
 
     Identities are unique within a branch, so the order has no ties. The
@@ -118,7 +118,7 @@ def number_lines(detail: DataFrame) -> DataFrame:
     """
     from shelfwise.operators.numbering import number_within_groups
 
-    return number_within_groups(detail, "branch_id", line_order_key(), "line_no")
+    return number_within_groups(detail, "branch_id", line_order_key(), "line_no", stage=stage)
 
 
 def form_line_order(numbered: DataFrame) -> DataFrame:

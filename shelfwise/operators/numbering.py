@@ -13,7 +13,7 @@ partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,19 +25,21 @@ def number_within_groups(
     order: Sequence[Column],
     out_col: str,
     partitions: int | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Adds ``out_col`` = 1, 2, 3 ... within each ``group_col`` in ``order``.
 
-    ``order`` must be a total order within a group (no ties). Needs the
-    session's checkpoint folder.
+    ``order`` must be a total order within a group (no ties). ``stage``
+    materialises the partitioned rows (default: a reliable checkpoint in the
+    session's checkpoint folder).
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     key = [F.col(group_col), *order]
-    staged = (
+    stage = stage or (lambda d: d.checkpoint())
+    staged = stage(
         df.repartitionByRange(n, *key)
         .sortWithinPartitions(*key)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-        .checkpoint()
     )
     counts = staged.groupBy("_part", group_col).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")

@@ -79,6 +79,47 @@ def warehouse_sales_totals(sale_records: DataFrame, deduped: DataFrame | None =
     return _totals(sales, ["warehouse"]).select("warehouse", "lines", "quantity", "cogs")
 
 
+def warehouse_code_months(sale_records: DataFrame) -> DataFrame:
+    """Sales summary per warehouse label, code and month: the one pass over the lines.
+
+    Lines are deduplicated once and reduced to (warehouse, code, year, month)
+    with line counts and sums. Both the warehouse share totals and the branch
+    monthly roll-up are computed from this frame, so a plan that needs both
+    reads and shuffles the sales lines once. ``usable`` marks groups whose
+    lines have a code and a sale date.
+    """
+    lines = normalized_sales(sale_records, ("sale_date", "warehouse", "code", "quantity", "cogs"))
+    lines = lines.where(F.col("warehouse").isNotNull())
+    return lines.groupBy(
+        "warehouse", "code", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("cogs").alias("cogs"),
+        F.max(F.col("code").isNotNull() & F.col("sale_date").isNotNull()).alias("usable"),
+    )
+
+
+def totals_from_summary(summary: DataFrame) -> DataFrame:
+    """``warehouse_sales_totals`` from the per-warehouse, code and month summary."""
+    return summary.groupBy("warehouse").agg(
+        F.sum("lines").alias("lines"),
+        sum_or_zero("quantity").cast("double").alias("quantity"),
+        money(sum_or_zero("cogs")).alias("cogs"),
+    )
+
+
+def monthly_from_summary(summary: DataFrame, locations: DataFrame) -> DataFrame:
+    """``sales_rollup_monthly`` from the summary: member warehouses added per branch."""
+    members = loc.branch_members(locations).select("warehouse", "branch_id")
+    rows = summary.where(F.col("usable")).join(members, "warehouse", "inner")
+    return rows.groupBy("branch_id", "code", "year", "month").agg(
+        F.sum("lines").alias("lines"),
+        sum_or_zero("quantity").cast("double").alias("quantity"),
+        money(sum_or_zero("cogs")).alias("cogs"),
+    )
+
+
 def sales_rollup_daily(branch_lines: DataFrame) -> DataFrame:
     """Daily quantity and cost per branch and product (null code or date left out)."""
     sales = branch_lines.where(F.col("code").isNotNull() & F.col("sale_date").isNotNull())

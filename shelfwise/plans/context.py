@@ -1,12 +1,13 @@
 """The replenishment plan over one input folder, built lazily step by step.
 
 ``Plan`` wires the operators together once; a job asks for the frames it
-needs and Spark plans only those. Two frames are materialised when first
+needs and Spark plans only those. Three frames are materialised when first
 used, because several branches of the plan read them: the clean stock lines
-(read by the central audit, the member lines and the first positions) and
-the form detail (read by the form, its line numbers, request checks and the
-summaries). They are checkpointed to the session's shared checkpoint folder,
-which also cuts their lineage. The size checks of the configuration tables
+(read by the central audit, the member lines and the first positions), the
+sales summary per warehouse, code and month (read by the share totals and the
+branch roll-up) and the form detail (read by the form, its line numbers,
+request checks and the summaries). They are written once as tables under the session's shared
+checkpoint folder and read back, which also cuts their lineage. The size checks of the configuration tables
 are the only other actions.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import allocation, form, locations as loc, requests, sales, stock, summary
-from shelfwise.plans.storage import shared_root
+from shelfwise.plans.storage import materialize, stager
 from shelfwise.settings import PriorityLimits
 from shelfwise.sources import lookups
 from shelfwise.sources.requests import current_requests
@@ -48,8 +49,8 @@ class Plan:
 
     @cached_property
     def clean(self) -> DataFrame:
-        shared_root(self.spark)
-        return stock.clean_stock(self.report, self.locations, self.inputs.category_keep).checkpoint()
+        clean = stock.clean_stock(self.report, self.locations, self.inputs.category_keep)
+        return materialize(self.spark, clean, "plan/clean_stock")
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -73,9 +74,20 @@ class Plan:
     def branch_lines(self) -> DataFrame:
         return sales.assign_branches(self.sales_lines, self.locations)
 
+    @cached_property
+    def sales_summary(self) -> DataFrame:
+        """Deduplicated sales per warehouse, code and month, written once.
+
+        Both the share totals and the branch roll-up read it, so the sales
+        lines are scanned and shuffled once per plan; the summary is much
+        smaller than the lines.
+        """
+        summary = sales.warehouse_code_months(self.inputs.sale_records)
+        return materialize(self.spark, summary, "plan/sales_summary")
+
     @cached_property
     def monthly(self) -> DataFrame:
-        return sales.sales_rollup_monthly(self.branch_lines)
+        return sales.monthly_from_summary(self.sales_summary, self.locations)
 
     @cached_property
     def avg_sales(self) -> DataFrame:
@@ -83,7 +95,7 @@ class Plan:
 
     @cached_property
     def warehouse_totals(self) -> DataFrame:
-        return sales.warehouse_sales_totals(self.inputs.sale_records, self.sales_lines)
+        return sales.totals_from_summary(self.sales_summary)
 
     @cached_property
     def warehouse_shares(self) -> DataFrame:
@@ -113,15 +125,15 @@ class Plan:
     # form -----------------------------------------------------------------------
     @cached_property
     def detail(self) -> DataFrame:
-        shared_root(self.spark)
-        return form.form_detail(
+        detail = form.form_detail(
             self.branch_stock, self.delisted, self.avg_sales, self.allocation,
             self.boxes, self.scores, self.limits,
-        ).checkpoint()
+        )
+        return materialize(self.spark, detail, "plan/form_detail")
 
     @cached_property
     def numbered(self) -> DataFrame:
-        return form.number_lines(self.detail)
+        return form.number_lines(self.detail, stager(self.spark, "plan/line_numbers"))
 
     # requests and summaries -------------------------------------------------------
     @cached_property

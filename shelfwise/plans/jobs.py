@@ -19,7 +19,7 @@ from shelfwise.operators import summary as summary_ops
 from shelfwise.operators.priority import priority_classification as classify_scores
 from shelfwise.operators.priority import priority_threshold_sweep as sweep_scores
 from shelfwise.plans.context import Plan
-from shelfwise.plans.storage import run_folder, shared_root
+from shelfwise.plans.storage import materialize, run_folder, stager
 from shelfwise.plans.writers import subfolder, write_and_read, write_branch_forms, write_table
 from shelfwise.sources import lookups
 from shelfwise.sources import sales as sales_src
@@ -412,8 +412,7 @@ def identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.operators.identity import identity_groups as run
 
     p = Plan(spark, base_dir)
-    shared_root(spark)
-    return run(p.report, p.inputs.sale_records)
+    return run(p.report, p.inputs.sale_records, stage=stager(spark, "identity_groups"))
 
 
 def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -443,8 +442,7 @@ def abc_class_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.operators.learning import product_features
 
     p = Plan(spark, base_dir)
-    shared_root(spark)
-    features = product_features(p.inputs.sale_records, p.clean).checkpoint()
+    features = materialize(spark, product_features(p.inputs.sale_records, p.clean), "abc_features")
     unscored = p.detail.where(~F.col("has_scores")).select("code")
     return run(p.scores, features, unscored)
 

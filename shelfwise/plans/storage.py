@@ -33,3 +33,19 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``."""
     return os.path.join(shared_root(spark), "shelfwise", job, uuid.uuid4().hex)
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as a table in a new run folder and return the table.
+
+    This cuts the lineage like a checkpoint but computes the plan only once
+    (an eager ``checkpoint()`` runs it for the count and again for the files).
+    """
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stager(spark: SparkSession, name: str):
+    """A ``DataFrame -> DataFrame`` that materialises under ``name``."""
+    return lambda df: materialize(spark, df, name)
