@@ -86,9 +86,12 @@ def ingest_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock lines of listed warehouses and kept categories; writes the table."""
-    p = Plan(spark, base_dir)
-    return write_and_read(spark, p.clean, run_folder(spark, "clean_stock"))
+    """Stock lines of listed warehouses and kept categories; writes the table.
+
+    The plan writes the clean stock table once (it is read by several later
+    steps) and this returns that written table.
+    """
+    return Plan(spark, base_dir).clean
 
 
 def central_stock_audit(spark: SparkSession, base_dir: str) -> DataFrame:
