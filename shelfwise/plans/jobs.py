@@ -488,14 +488,11 @@ def incremental_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current request table, merged from entries one entry day at a time."""
+    """The current request table, merged from entries with one batch per entry day."""
     from shelfwise.sources.request_table import RequestTable
 
     p = Plan(spark, base_dir)
     table = RequestTable(spark, run_folder(spark, "requests"))
     entries = p.inputs.order_requests.withColumn("_day", F.unix_date(F.to_date("entered_at")))
-    days = entries.select(F.min("_day"), F.max("_day")).first()
-    if days[0] is not None:
-        for d in range(days[0], days[1] + 1):
-            table.merge(str(d), entries.where(F.col("_day") == d).drop("_day"))
+    table.merge_batches(entries, "_day")
     return table.current()

@@ -30,6 +30,31 @@ class RequestTable:
         winners = latest_entries(request_entries(order_requests))
         winners.write.mode("overwrite").parquet(self._batch_path(batch_id))
 
+    def merge_batches(self, order_requests: DataFrame, batch: str) -> None:
+        """Merge many batches in one pass: each value of column ``batch`` is one batch.
+
+        Winners are found per batch and cell in one aggregation and written with
+        dynamic partition overwrite, so only the folders of the batches present
+        are replaced and re-merging them is harmless. A batch's winners are at
+        most one row per cell, so one writer per batch folder stays bounded.
+        """
+        entries = request_entries(order_requests)
+        winners = entries.groupBy(batch, "branch_id", "code").agg(
+            F.max(F.struct("entered_at", "request_id", "requested_qty")).alias("_w")
+        ).select(
+            F.col(batch).cast("string").alias("batch"), "branch_id", "code",
+            F.col("_w.request_id").alias("request_id"),
+            F.col("_w.requested_qty").alias("requested_qty"),
+            F.col("_w.entered_at").alias("entered_at"),
+        )
+        (
+            winners.repartition("batch")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(os.path.join(self.root, "entries"))
+        )
+
     def current(self) -> DataFrame:
         """Present requests: winning entry per (branch_id, code) unless cleared."""
         entries = self.spark.read.parquet(os.path.join(self.root, "entries")).drop("batch")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans import jobs
 from shelfwise.sources.incremental import IncrementalSalesLoader, arrival_batches
 from shelfwise.sources.request_table import RequestTable
+from shelfwise.sources.requests import current_requests
 from shelfwise.sources.tables import read_table
 from tests.support import duck, rows, spark_rows
 
@@ -81,6 +82,16 @@ def test_upsert_is_order_independent_and_idempotent(spark, sf001):
     assert spark_rows(t1.current()) == spark_rows(jobs.upsert_requests(spark, sf001))
 
 
+def test_merging_batches_in_one_pass_equals_one_by_one(spark, sf001):
+    reqs = read_table(spark, sf001, "order_requests").withColumn("_b", F.pmod(F.col("request_id"), F.lit(4)))
+    table = RequestTable(spark, tempfile.mkdtemp(prefix="req-b-"))
+    table.merge_batches(reqs, "_b")
+    before = spark_rows(table.current())
+    table.merge_batches(reqs.where(F.col("_b") == 1), "_b")
+    assert spark_rows(table.current()) == before
+    assert before == spark_rows(current_requests(reqs.drop("_b")))
+
+
 def test_incremental_load_survives_restart(spark, sf001):
     root = os.path.join(tempfile.mkdtemp(prefix="inc-"), "load")
     batched = arrival_batches(read_table(spark, sf001, "sale_records"))
