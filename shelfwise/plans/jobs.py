@@ -476,14 +476,12 @@ def inter_branch_transfer_candidates(spark: SparkSession, base_dir: str) -> Data
 
 def incremental_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales loaded batch by batch in arrival order (one batch per arrival quarter)."""
-    from shelfwise.sources.incremental import IncrementalSalesLoader, arrival_batches
+    from shelfwise.sources.incremental import IncrementalSalesLoader, arrival_quarters
 
     p = Plan(spark, base_dir)
     loader = IncrementalSalesLoader(spark, run_folder(spark, "incremental_sales"))
-    batched = arrival_batches(p.inputs.sale_records)
-    n = batched.select(F.max("_batch")).first()[0]
-    for b in range(0 if n is None else n + 1):
-        loader.load_batch(b, batched.where(F.col("_batch") == b).drop("_batch"))
+    for batch, in_batch in arrival_quarters(p.inputs.sale_records):
+        loader.load_batch(batch, p.inputs.sale_records.where(in_batch))
     return loader.table()
 
 

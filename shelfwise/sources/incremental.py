@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,8 +99,36 @@ class IncrementalSalesLoader:
         return df.select(*SALES_COLUMNS, "reason")
 
 
+def _arrival_quarter(ts) -> Column:
+    return F.year(ts) * 4 + F.floor((F.month(ts) - 1) / 3)
+
+
+def _quarter_start(quarter: int) -> Column:
+    year, q = divmod(quarter, 4)
+    return F.make_timestamp(F.lit(year), F.lit(q * 3 + 1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
 def arrival_batches(sale_records: DataFrame) -> DataFrame:
     """Batch number of each line: the calendar quarter of arrival, counted from the first."""
-    q = F.year("loaded_at") * 4 + F.floor((F.month("loaded_at") - 1) / 3)
+    q = _arrival_quarter("loaded_at")
     first = sale_records.select(F.min(q)).scalar()
     return sale_records.withColumn("_batch", (q - first).cast("int"))
+
+
+def arrival_quarters(sale_records: DataFrame) -> list[tuple[int, Column]]:
+    """Batch number and ``loaded_at`` filter of each arrival quarter, first to last.
+
+    Same batches as ``arrival_batches``, but each filter is a range on
+    ``loaded_at`` with constant bounds, so a batch's scan pushes it down to
+    the files and skips row groups of other quarters instead of reading the
+    whole export once per batch.
+    """
+    q = _arrival_quarter("loaded_at")
+    row = sale_records.select(F.min(q).alias("first"), F.max(q).alias("last")).first()
+    if row["first"] is None:
+        return []
+    ts = F.col("loaded_at")
+    return [
+        (quarter - row["first"], (ts >= _quarter_start(quarter)) & (ts < _quarter_start(quarter + 1)))
+        for quarter in range(row["first"], row["last"] + 1)
+    ]
