@@ -457,6 +457,13 @@ def demand_forecast_next_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return run(Plan(spark, base_dir).monthly)
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast error per branch on the held-out last month of sales history."""
+    from shelfwise.operators.learning import forecast_backtest as run
+
+    return run(Plan(spark, base_dir).monthly)
+
+
 def sales_anomaly_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales lines with unusual quantity or unit cost for their branch and product."""
     from shelfwise.operators.planning import sales_anomaly_lines as run

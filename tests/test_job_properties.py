@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import jobs
+from shelfwise.plans.context import Plan
 from shelfwise.sources.incremental import IncrementalSalesLoader, arrival_batches
 from shelfwise.sources.request_table import RequestTable
 from shelfwise.sources.requests import current_requests
@@ -198,6 +199,55 @@ def test_forecast_and_anomalies_shapes(spark, sf001):
     assert an.select("line_id").distinct().count() == an.count()
 
 
+def _zero_filled_series(monthly, end):
+    """(branch, code) -> quantities from the first month with sales to ``end``, gaps as 0."""
+    out = {}
+    for (b, c), g in monthly[monthly["idx"] <= end].groupby(["branch_id", "code"]):
+        by_idx = dict(zip(g["idx"], g["quantity"]))
+        out[(b, c)] = [by_idx.get(i, 0.0) for i in range(min(by_idx), end + 1)]
+    return out
+
+
+def _smoothed(series, alpha=0.5):
+    w = [(1 - alpha) ** (len(series) - 1 - i) for i in range(len(series))]
+    return max(sum(wi * y for wi, y in zip(w, series)) / sum(w), 0.0)
+
+
+def _monthly_frame(spark, sf001):
+    m = Plan(spark, sf001).monthly.select("branch_id", "code", "year", "month", "quantity").toPandas()
+    m["idx"] = m["year"] * 12 + m["month"] - 1
+    return m
+
+
+def test_forecast_matches_zero_filled_brute_force(spark, sf001):
+    m = _monthly_frame(spark, sf001)
+    end = int(m["idx"].max())
+    want = {k: _smoothed(v) for k, v in _zero_filled_series(m, end).items()}
+    got = {(r.branch_id, r.code): r.forecast_qty for r in jobs.demand_forecast_next_month(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_backtest_matches_brute_force(spark, sf001):
+    m = _monthly_frame(spark, sf001)
+    end = int(m["idx"].max())
+    forecast = {k: _smoothed(v) for k, v in _zero_filled_series(m, end - 1).items()}
+    at = lambda i: {(r.branch_id, r.code): r.quantity for r in m[m["idx"] == i].itertuples()}
+    actual, before = at(end), at(end - 1)
+    per = {}
+    for k in forecast.keys() | actual.keys():
+        a, f, n = actual.get(k, 0.0), forecast.get(k, 0.0), before.get(k, 0.0)
+        per.setdefault(k[0], []).append((abs(f - a), abs(n - a)))
+    got = {r.branch_id: r for r in jobs.forecast_backtest(spark, sf001).collect()}
+    assert got.keys() == per.keys()
+    for b, errs in per.items():
+        assert got[b].series == len(errs)
+        assert got[b].month == end % 12 + 1
+        assert got[b].mae == pytest.approx(sum(e for e, _ in errs) / len(errs))
+        assert got[b].naive_mae == pytest.approx(sum(e for _, e in errs) / len(errs))
+
+
 def test_fill_down_independent_of_bucket_size(spark, sf001):
     from shelfwise.sources.stock_report import ingest_stock_report
 
