@@ -169,6 +169,25 @@ def test_capped_allocation_bounds(spark, sf001):
     assert got.where((F.col("qty") < -1e-9) | (F.col("qty") > F.col("need") + 1e-9)).count() == 0
 
 
+def test_capped_allocation_is_water_filling(spark, sf001):
+    weights = {r.branch_id: r.share for r in jobs.branch_share(spark, sf001).collect()}
+    central = {r.code: r.central_qty for r in jobs.central_allocation(spark, sf001).select("code", "central_qty").distinct().collect()}
+    by_code = {}
+    for r in jobs.capped_allocation(spark, sf001).collect():
+        by_code.setdefault(r.code, []).append((weights[r.branch_id], r.need, r.qty))
+    assert by_code
+    for code, rows_ in by_code.items():
+        q = central[code]
+        weighted_need = sum(n for w, n, _ in rows_ if w > 0)
+        assert sum(x for _, _, x in rows_) == pytest.approx(min(q, weighted_need), abs=1e-6)
+        assert all(x == 0 for w, _, x in rows_ if w == 0)
+        # Capped branches share one level L = qty / weight, and no uncapped branch lies above it.
+        levels = [x / w for w, n, x in rows_ if w > 0 and x < n - 1e-9]
+        if levels:
+            assert max(levels) == pytest.approx(min(levels), rel=1e-9)
+            assert all(n <= levels[0] * w + 1e-6 for w, n, x in rows_ if w > 0 and x >= n - 1e-9)
+
+
 def test_transfer_candidates_within_surplus_and_need(spark, sf001):
     moves = jobs.inter_branch_transfer_candidates(spark, sf001)
     assert moves.where(F.col("from_branch") == F.col("to_branch")).count() == 0
