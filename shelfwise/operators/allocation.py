@@ -25,11 +25,11 @@ def warehouse_sales_share(totals: DataFrame, locations: DataFrame) -> DataFrame:
     exact decimal ratio rounded half to even; null when the total is 0.
     """
     rows = totals.join(loc.central_labels(locations), "warehouse", "left_anti")
-    # The total is a one-row aggregate of the same rows, joined back in the same
-    # plan so the sales shuffle behind ``rows`` is computed once and reused.
-    total = F.broadcast(rows.agg(F.sum("cogs").alias("_total")))
-    share = decimal_half_even_ratio(F.col("cogs"), F.col("_total"), places=2)
-    return rows.crossJoin(total).select("warehouse", "cogs", share.cast("double").alias("share"))
+    # The total is a scalar subquery over the same rows, planned with the main
+    # query so the exchange behind ``rows`` is reused rather than recomputed.
+    total = rows.select(F.sum("cogs")).scalar()
+    share = decimal_half_even_ratio(F.col("cogs"), total, places=2)
+    return rows.select("warehouse", "cogs", share.cast("double").alias("share"))
 
 
 def branch_share(shares: DataFrame, locations: DataFrame) -> DataFrame:
@@ -110,8 +110,8 @@ def share_sum_check(shares: DataFrame, bshare: DataFrame, locations: DataFrame)
         half_even(F.sum(share), 2).alias("warehouse_total"),
         half_even(F.coalesce(F.sum(F.when(F.col("_m"), share)), F.lit(0.0)), 2).alias("listed_total"),
     )
-    btotal = bshare.agg(half_even(F.coalesce(F.sum("share"), F.lit(0.0)), 2).alias("branch_total"))
-    return per.crossJoin(btotal)
+    btotal = bshare.select(half_even(F.coalesce(F.sum("share"), F.lit(0.0)), 2)).scalar()
+    return per.select("*", btotal.alias("branch_total"))
 
 
 def share_scenario_sweep(
