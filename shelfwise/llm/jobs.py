@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, quality_rules, sharding
+from shelfwise.llm import byte_bpe, mixing, quality_classifier, quality_rules, sharding
 from shelfwise.plans.storage import stager
 
 
@@ -37,3 +39,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned from the labels of four fifths of the documents."""
+    features = stager(spark, "llm/quality")(
+        quality_classifier.with_statistics(read(spark, folder, "documents"))
+        .select("doc_id", "features", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    )
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    model = quality_classifier.fit(features.where("not held_out").join(labels, "doc_id"))
+    return features.select("doc_id", "held_out", model.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text they decode to."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
