@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, mixing, quality_classifier, quality_rules, sharding
+from shelfwise.llm import (
+    byte_bpe, license_scan, mixing, quality_classifier, quality_rules, sharding, vector_search,
+)
 from shelfwise.plans.storage import stager
 
 
@@ -62,3 +64,14 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence notices: where they stand and what they are."""
+    return license_scan.scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best other vectors for every 50th vector, by integer inner product."""
+    vectors = stager(spark, "llm/vectors")(vector_search.integer_vectors(read(spark, folder, "embeddings")))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
