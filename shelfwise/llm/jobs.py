@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    byte_bpe, license_scan, mixing, quality_classifier, quality_rules, sharding, vector_search,
+    byte_bpe, license_scan, line_dedup, minhash_dedup, mixing, quality_classifier, quality_rules, sharding, surrogates,
+    vector_search,
 )
 from shelfwise.plans.storage import stager
 
@@ -75,3 +76,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best other vectors for every 50th vector, by integer inner product."""
     vectors = stager(spark, "llm/vectors")(vector_search.integer_vectors(read(spark, folder, "embeddings")))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies (similarity 0.85 or more), of which the first is kept."""
+    found = minhash_dedup.near_duplicates(read(spark, folder, "documents"), stager(spark, "llm/near"), similarity=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that an earlier document or line already has."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, stager(spark, "llm/lines"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: bytes = b"shelfwise") -> DataFrame:
+    """Each document with its personal data replaced. Pass a secret key to keep the originals from being guessed."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key, stager(spark, "llm/surrogates"))

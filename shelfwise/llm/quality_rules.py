@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text import BLANKS, words
+from shelfwise.llm.text import BLANKS, window_hashes, words
 
 WINDOW = 5
 
@@ -55,9 +55,6 @@ def _repeat_words() -> list[dict[str, Column]]:
     covers the words up to the next one, ``WINDOW`` at most.
     """
     hashes = F.transform("_words", lambda w: F.xxhash64(w))
-    at = lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)])
-    last = F.size("_words") - WINDOW
-    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), at)).otherwise(F.array().cast("array<bigint>"))
     placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     twin = lambda x, i: (F.get("_placed", i - 1)["h"] == x["h"]) | (F.get("_placed", i + 1)["h"] == x["h"])
     starts = F.sort_array(F.transform(F.filter("_placed", lambda x, i: F.coalesce(twin(x, i), F.lit(False))), lambda x: x["i"]))
@@ -68,7 +65,7 @@ def _repeat_words() -> list[dict[str, Column]]:
     )
     return [
         {"_hashes": hashes},
-        {"_windows": windows},
+        {"_windows": window_hashes("_hashes", WINDOW)},
         {"_placed": F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed)},
         {"_starts": starts},
         {"n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long")},

@@ -18,3 +18,15 @@ def words(text: str | Column) -> Column:
 def word_count(text: str) -> Column:
     """How many words a text has: 0 for null."""
     return F.size(words(text)).cast("long")
+
+
+def ascii_lower(text: str) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def window_hashes(hashes: str, size: int) -> Column:
+    """One hash for each run of ``size`` consecutive word hashes; none if there are fewer words."""
+    last = F.size(hashes) - size
+    at = lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)])
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), at)).otherwise(F.array().cast("array<bigint>"))
