@@ -92,9 +92,14 @@ def near_duplicates(docs: DataFrame, stage: Stage, similarity: float = 0.8, size
     lists = stage(lists.join(shared, "key"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(lists.select("id").distinct(), "id", "left_semi")
     sets = stage(with_shingles(texts, size).select("id", "shingles"))
-    alike = lambda a, b: (F.least("n" + a, "n" + b) >= similarity * F.greatest("n" + a, "n" + b)) & (
-        estimate("sketch" + a, "sketch" + b) >= similarity - MARGIN
-    )
+    least = similarity - MARGIN
+
+    def alike(a: str, b: str) -> Column:
+        """The cheap tests first: neither rules out a pair that the estimate would let through."""
+        sizes = F.least("n" + a, "n" + b) >= similarity * F.greatest("n" + a, "n" + b)
+        a, b = "sketch" + a, "sketch" + b
+        return sizes & (F.size(F.array_intersect(a, b)) >= least * F.greatest(F.size(a), F.size(b))) & (estimate(a, b) >= least)
+
     found = link_groups(lists, sketches, alike, lambda pairs: confirmed(pairs, sets, similarity), stage)
     named = classes.join(found, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (
