@@ -20,8 +20,6 @@ from shelfwise.operators.requests import request_status
 from shelfwise.sources.request_table import RequestTable
 from shelfwise.sources.tables import SCHEMAS
 
-REQUEST_DEDUPE_DELAY = "30 days"
-
 
 def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     return (
@@ -57,12 +55,11 @@ def run_request_validation_stream(
     ``availability``: ``branch_id, code, available_qty`` per form code.
     """
     avail_path = os.path.join(out_root, "availability")
-    availability.select("branch_id", "code", "available_qty").write.parquet(avail_path)
+    # A restart goes on with the forms that the first start has written.
+    availability.select("branch_id", "code", "available_qty").write.mode("ignore").parquet(avail_path)
     avail = spark.read.parquet(avail_path).withColumn("_on_form", F.lit(True))
     entries = (
         request_stream(spark, source_dir, files_per_batch)
-        .withWatermark("entered_at", REQUEST_DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["request_id"])
         .withColumn("code", trim_blanks("code"))
     )
     checked = entries.join(avail, ["branch_id", "code"], "left")
@@ -86,6 +83,6 @@ def run_request_validation_stream(
 
 
 def request_check_log(spark: SparkSession, out_root: str) -> DataFrame:
-    """The check log: one row per request id."""
+    """The check log: one row per request id. Copies of an entry are checked alike, so any of them stands."""
     log = spark.read.parquet(os.path.join(out_root, "log")).drop("batch")
     return log.dropDuplicates(["request_id"])

@@ -1,10 +1,10 @@
 """Sales roll-ups kept up to date as sales lines stream in.
 
-The stream is read in arrival (``loaded_at``) order. Repeated export lines are
-removed by ``dropDuplicatesWithinWatermark`` on ``line_id`` with a watermark on
-``loaded_at``: copies arrive together, so the dedupe state only has to cover
-the watermark delay, not the whole history. Each micro-batch is reduced to
-partial totals per group and written under its batch id; the totals are the
+A repeated export line counts once, in whatever order the files are read: each
+micro-batch drops its own repeats and the lines that earlier batches have
+written. Copies are identical, so only lines of the batch's own ``loaded_at``
+range are looked up, however long the history is. What is new is written under
+the batch id, which a restart overwrites, and reduced to partial totals; the totals are the
 sums of the partials. Lines that arrive too late for their period are left
 out of the totals and counted in a side table.
 """
@@ -20,17 +20,29 @@ from shelfwise.functions import money, sum_or_zero
 from shelfwise.operators import locations as loc
 from shelfwise.sources.tables import SCHEMAS
 
-DEDUPE_DELAY = "7 days"
-
 
 def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Sales lines as a stream from parquet files in ``source_dir``, repeats removed."""
-    raw = (
+    """Sales lines as a stream from parquet files in ``source_dir``, repeats included."""
+    return (
         spark.readStream.schema(SCHEMAS["sale_records"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    return raw.withWatermark("loaded_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["line_id"])
+
+
+def new_lines(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
+    """The lines of a micro-batch that no earlier batch had, as written to the ``lines`` table."""
+    spark, path = batch.sparkSession, os.path.join(out_root, "lines")
+    lines = batch.dropDuplicates(["line_id"])
+    if batch_id > 0:
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        earlier = (
+            spark.read.schema("line_id long, loaded_at timestamp, batch long").parquet(path)
+            .where((F.col("batch") < batch_id) & F.col("loaded_at").between(F.lit(first), F.lit(last)))
+        )
+        lines = lines.join(earlier.select("loaded_at", "line_id"), ["loaded_at", "line_id"], "left_anti").select(batch.columns)
+    _write_batch(lines, out_root, "lines", batch_id)
+    return spark.read.schema(batch.schema).parquet(os.path.join(path, f"batch={batch_id}"))
 
 
 def _epoch_day_start(date_col: F.Column) -> F.Column:
@@ -68,11 +80,12 @@ def run_monthly_sales_stream(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = new_lines(batch, out_root, batch_id)
         on_time = batch.where(~F.col("too_late")).groupBy("branch_id", "year", "month").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("cogs").alias("cogs")
         )
         late = batch.where(F.col("too_late")).groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("too_late_lines")
+            F.count(F.lit(1)).alias("late_lines")
         )
         _write_batch(on_time, out_root, "totals", batch_id)
         _write_batch(late, out_root, "too_late", batch_id)
@@ -100,8 +113,11 @@ def monthly_sales_totals(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def too_late_by_month(spark: SparkSession, out_root: str) -> DataFrame:
+    """Per sale month, the branch lines that came too late for the totals."""
     parts = spark.read.parquet(os.path.join(out_root, "too_late"))
-    return parts.groupBy("year", "month").agg(F.sum("too_late_lines").alias("too_late_lines"))
+    return parts.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
+        F.sum("late_lines").cast("long").alias("late_lines")
+    )
 
 
 def run_daily_warehouse_stream(
@@ -113,6 +129,7 @@ def run_daily_warehouse_stream(
     ).withColumn("late", day_late(late_days))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = new_lines(batch, out_root, batch_id)
         on_time = batch.where(~F.col("late")).groupBy("warehouse", "sale_date").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("cogs").alias("cogs")
         )
