@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 800_000
+KEPT_PIECES = 1_200_000
 LONGEST_ROWS = 200
 PIECES_AT_ONCE = 100_000
 TOKENS_AT_ONCE = 1_000_000
@@ -65,8 +65,8 @@ class Codec:
         import regex
 
         self.ranks, self.split = ranks, regex.compile(PATTERN).findall
-        self.kept: dict[str, bytes] = {}  # ids by piece
-        self.words: dict[str, bytes] = {}  # ids by stretch from one blank to the next
+        self.kept: dict[str, bytes] = {}  # ids by piece, and by stretch from one blank to the next
+        self.loose: set[str] = set()  # stretches that may share a run of white space with their neighbours
         pairs = [
             (ranks[t[:i]], ranks[t[i:]], rank)
             for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
@@ -109,21 +109,22 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.kept) + len(self.words) > KEPT_PIECES:
+        if len(self.kept) > KEPT_PIECES:
             self.kept.clear()
-            self.words.clear()
         cut = [t.replace(" ", "\0 ").split("\0") for t in texts]
-        new = {w for words in cut for w in words} - self.words.keys()
-        loose = {w for w in new if w[:1] == " " and (len(w) == 1 or w[1].isspace())}
+        seen = {w for words in cut for w in words}
+        new = seen - self.kept.keys()
+        self.loose.update(w for w in new if w[:1] == " " and (len(w) == 1 or w[1].isspace()))
+        loose = seen & self.loose
         whole = {i: self.split(texts[i]) for i, words in enumerate(cut) if "\0" in texts[i] or not loose.isdisjoint(words)}
         split = {w: self.split(w) for w in new - loose}
-        self.learn([*{p for pieces in (*split.values(), *whole.values()) for p in pieces} - self.kept.keys()])
-        for word, pieces in split.items():
-            self.words[word] = b"".join(map(self.kept.__getitem__, pieces))
-        return [
-            b"".join(map(self.kept.__getitem__, whole[i]) if i in whole else map(self.words.__getitem__, words))
-            for i, words in enumerate(cut)
-        ]
+        pieces = {p for ps in (*split.values(), *whole.values()) for p in ps} - self.kept.keys()
+        self.loose.update(p for p in pieces if p[:1] == " " and (len(p) == 1 or p[1].isspace()))
+        self.learn([*pieces])
+        for word, ps in split.items():
+            if len(ps) != 1:
+                self.kept[word] = b"".join(map(self.kept.__getitem__, ps))
+        return [b"".join(map(self.kept.__getitem__, whole.get(i, words))) for i, words in enumerate(cut)]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
