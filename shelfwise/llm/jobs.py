@@ -20,9 +20,10 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def shard_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard of 24 with nearly equal bytes, and its place in it."""
-    sharded = sharding.shard_documents(read(spark, folder, "documents"), stager(spark, "llm/shards"))
+    docs = read(spark, folder, "documents").select("doc_id", "text", F.crc32("text").alias("text_crc32"))
+    sharded = sharding.shard_documents(docs, stager(spark, "llm/shards"))
     return sharded.select(
-        "doc_id", "size", F.crc32("text").alias("text_crc32"), F.lit("bytes").alias("law"),
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
