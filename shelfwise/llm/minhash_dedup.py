@@ -15,27 +15,78 @@ doc_id come back as they are, without a component.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.linking import Stage, link_groups
-from shelfwise.llm.text import ascii_lower, window_hashes, words
 
 KEPT = 128
 KEYS = 8
 COMMON = 100
+BINS = 512
+SHINGLES_AT_ONCE = 1_000_000
+ODD = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio as a 64-bit fraction
 MARGIN = 0.12  # nearly four standard errors of a sketch's estimate
 
 
-def with_shingles(docs: DataFrame, size: int = 5) -> DataFrame:
-    """Add ``shingles``, the distinct hashes of ``size`` consecutive words, or of all words if fewer."""
-    return (
-        docs.withColumn("_words", words(ascii_lower("text")))
-        .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("shingles", F.when(F.size("_hashes") >= size, F.array_distinct(window_hashes("_hashes", size)))
-                    .when(F.size("_hashes") > 0, F.array(F.xxhash64("_hashes"))).otherwise(F.array().cast("array<bigint>")))
-        .drop("_words", "_hashes")
-    )
+def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
+    """The distinct hashes of ``size`` consecutive words, or of all words if fewer, in ascending order."""
+    import xxhash
+
+    words = (text or b"").lower().split()  # both know ASCII only
+    if len(words) < size:
+        return np.array([xxhash.xxh64_intdigest(b" ".join(words))] if words else [], np.uint64).view(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    windows = hashes[: len(words) - size + 1]
+    for k in range(1, size):
+        windows = windows * ODD + hashes[k : len(words) - size + 1 + k]
+    windows = (windows ^ windows >> np.uint64(32)) * ODD
+    return np.unique((windows ^ windows >> np.uint64(29)).view(np.int64))
+
+
+def occupied(sketch: np.ndarray) -> np.ndarray:
+    """Which of ``BINS`` bins a sketch's hashes fall into, as bits."""
+    bins = np.zeros(BINS, bool)
+    bins[sketch & (BINS - 1)] = True
+    return np.packbits(bins).view(np.int64)
+
+
+def digest(shingles: np.ndarray) -> bytes:
+    import xxhash
+
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
+def map_shingles(docs: DataFrame, size: int, columns: dict[str, tuple[str, Callable]]) -> DataFrame:
+    """``id`` of each document, with columns (their type, and a function) made from its shingles."""
+    schema = "id long, " + ", ".join(f"{name} {kind}" for name, (kind, _) in columns.items())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [{"long": pa.int64(), "binary": pa.binary()}.get(kind, pa.list_(pa.int64())) for kind, _ in columns.values()]
+
+        def result(ids: list, rows: list[tuple]) -> pa.RecordBatch:
+            arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *arrays], ["id", *columns])
+
+        ids, rows, held = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles = shingle_hashes(text.as_py(), size)
+                ids.append(doc_id)
+                rows.append(tuple(make(shingles) for _, make in columns.values()))
+                held += len(shingles)
+                if held > SHINGLES_AT_ONCE:
+                    yield result(ids, rows)
+                    ids, rows, held = [], [], 0
+        if ids:
+            yield result(ids, rows)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
 def list_keys(sketches: DataFrame) -> DataFrame:
@@ -78,27 +129,33 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def near_duplicates(docs: DataFrame, stage: Stage, similarity: float = 0.8, size: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per document: the smallest doc_id that links lead to."""
-    ordered = with_shingles(docs.select("doc_id", "text"), size).withColumn("shingles", F.sort_array("shingles"))
-    base = stage(ordered.select(
-        "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.slice("shingles", 1, KEPT).alias("sketch"),
-        F.xxhash64("shingles").alias("h1"), F.xxhash64(F.lit(1), "shingles").alias("h2"),
-    ))
-    same = ["n_shingles", "h1", "h2"]
+    base = stage(map_shingles(docs, size, {
+        "n_shingles": ("long", len),
+        "sketch": ("array<long>", lambda shingles: shingles[:KEPT]),
+        "bins": ("array<long>", lambda shingles: occupied(shingles[:KEPT])),
+        "digest": ("binary", digest),
+    }).withColumnRenamed("id", "doc_id"))
+    same = ["n_shingles", "digest"]
     classes = stage(base.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).where("id is not null"))
-    sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch", F.col("n_shingles").alias("n")).join(classes.select("id"), "id"))
+    sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch", "bins", F.col("n_shingles").alias("n")).join(classes.select("id"), "id"))
 
     lists = list_keys(sketches)
     shared = lists.groupBy("key").count().where("count > 1").select("key")
     lists = stage(lists.join(shared, "key"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(lists.select("id").distinct(), "id", "left_semi")
-    sets = stage(with_shingles(texts, size).select("id", "shingles"))
+    listed = lists.select(F.col("id").alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(listed, "doc_id", "left_semi")
+    sets = stage(map_shingles(texts, size, {"shingles": ("array<long>", lambda shingles: shingles)}))
     least = similarity - MARGIN
 
     def alike(a: str, b: str) -> Column:
         """The cheap tests first: neither rules out a pair that the estimate would let through."""
         sizes = F.least("n" + a, "n" + b) >= similarity * F.greatest("n" + a, "n" + b)
+        bins = [F.bit_count(F.get("bins" + a, F.lit(i)).bitwiseXOR(F.get("bins" + b, F.lit(i)))) for i in range(BINS // 64)]
         a, b = "sketch" + a, "sketch" + b
-        return sizes & (F.size(F.array_intersect(a, b)) >= least * F.greatest(F.size(a), F.size(b))) & (estimate(a, b) >= least)
+        common = least * F.greatest(F.size(a), F.size(b))
+        # A bin that only one side fills holds a hash that only that side has.
+        far = reduce(Column.__add__, bins) > F.size(a) + F.size(b) - 2 * common
+        return sizes & ~far & (F.size(F.array_intersect(a, b)) >= common) & (estimate(a, b) >= least)
 
     found = link_groups(lists, sketches, alike, lambda pairs: confirmed(pairs, sets, similarity), stage)
     named = classes.join(found, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
