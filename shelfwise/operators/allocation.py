@@ -39,7 +39,7 @@ def branch_share(shares: DataFrame, locations: DataFrame) -> DataFrame:
     null ``share_warehouse``.
     """
     members = loc.branch_members(locations).select("warehouse", "branch_id")
-    with_share = members.join(F.broadcast(shares.select("warehouse", "share")), "warehouse", "inner")
+    with_share = members.join(shares.select("warehouse", "share"), "warehouse", "inner")
     first = with_share.groupBy("branch_id").agg(
         F.min(F.struct("warehouse", "share")).alias("_m")
     )

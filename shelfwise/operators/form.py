@@ -52,6 +52,24 @@ def available_quantity(allocated, box_qty):
     )
 
 
+def listed_stock(stock: DataFrame, delisted: DataFrame) -> DataFrame:
+    """The branch stock identities that get a form line: all but delisted codes."""
+    return stock.join(delisted, "code", "left_anti")
+
+
+def code_availability(listed: DataFrame, allocation: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``branch_id, code, available_qty`` of the codes on each form, without building the form."""
+    return (
+        listed.select("branch_id", "code").distinct()
+        .join(allocation.select("branch_id", "code", "allocated"), ["branch_id", "code"], "left")
+        .join(boxes.select("code", "box_qty"), "code", "left")
+        .select(
+            "branch_id", "code",
+            available_quantity(F.coalesce("allocated", F.lit(0.0)), F.col("box_qty")).alias("available_qty"),
+        )
+    )
+
+
 def form_detail(
     stock: DataFrame,
     delisted: DataFrame,
@@ -68,7 +86,7 @@ def form_detail(
     branch and code; ``boxes``: ``code, box_qty`` (one row per code);
     ``scores``: ingested scores, one row per code.
     """
-    lines = stock.join(delisted, "code", "left_anti")
+    lines = listed_stock(stock, delisted)
     lines = lines.join(avg_sales.select("branch_id", "code", "avg_sales"), ["branch_id", "code"], "left")
     offer = allocation.select("branch_id", "code", "allocated", F.lit(True).alias("has_offer"))
     lines = lines.join(offer, ["branch_id", "code"], "left")
@@ -134,8 +152,9 @@ def excluded_form_lines(stock: DataFrame, delisted: DataFrame) -> DataFrame:
     )
 
 
-def form_line_count(detail: DataFrame, branches: DataFrame) -> DataFrame:
-    counts = detail.groupBy("branch_id").agg(F.count(F.lit(1)).alias("lines"))
+def form_line_count(lines: DataFrame, branches: DataFrame) -> DataFrame:
+    """Lines per branch, 0 for a branch without any."""
+    counts = lines.groupBy("branch_id").agg(F.count(F.lit(1)).alias("lines"))
     return branches.join(counts, "branch_id", "left").select(
         "branch_id", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
     )

@@ -33,11 +33,10 @@ def number_within_groups(
     materialises the partitioned rows (default: a reliable checkpoint in the
     session's checkpoint folder).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     key = [F.col(group_col), *order]
     stage = stage or (lambda d: d.checkpoint())
     staged = stage(
-        df.repartitionByRange(n, *key)
+        (df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key))
         .sortWithinPartitions(*key)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

@@ -26,9 +26,9 @@ def request_status(requested, available, on_form):
     )
 
 
-def validate_requests(current: DataFrame, detail: DataFrame) -> DataFrame:
-    """Status of each present request against its branch's form."""
-    avail = form_availability(detail).withColumn("_on_form", F.lit(True))
+def validate_requests(current: DataFrame, availability: DataFrame) -> DataFrame:
+    """Status of each present request against what its branch's form makes available."""
+    avail = availability.withColumn("_on_form", F.lit(True))
     j = current.join(avail, ["branch_id", "code"], "left")
     on_form = F.coalesce("_on_form", F.lit(False))
     return j.select(
@@ -37,6 +37,21 @@ def validate_requests(current: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
+def apply_requests_per_code(detail: DataFrame, validated: DataFrame) -> DataFrame:
+    """Stock and updated units per branch and code, for sums that need no line numbers.
+
+    All lines of a code share one priority, so it does not matter which of them
+    an accepted request lands on.
+    """
+    codes = detail.groupBy("branch_id", "code", "priority").agg(
+        F.sum("stock_qty").alias("stock_qty"), F.sum("stock_cost").alias("stock_cost")
+    )
+    ok = validated.where(F.col("status") == "ok").select("branch_id", "code", "requested_qty")
+    return codes.join(ok, ["branch_id", "code"], "left").withColumn(
+        "updated_qty", F.col("stock_qty") + F.coalesce("requested_qty", F.lit(0.0))
+    )
+
+
 def apply_requests(numbered: DataFrame, validated: DataFrame) -> DataFrame:
     """Each form line with the accepted request added to its stock.
 

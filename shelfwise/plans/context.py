@@ -123,6 +123,14 @@ class Plan:
         return lookups.delisted(self.inputs.delisted_codes)
 
     # form -----------------------------------------------------------------------
+    @cached_property
+    def listed_stock(self) -> DataFrame:
+        return form.listed_stock(self.branch_stock, self.delisted)
+
+    @cached_property
+    def availability(self) -> DataFrame:
+        return form.code_availability(self.listed_stock, self.allocation, self.boxes)
+
     @cached_property
     def detail(self) -> DataFrame:
         detail = form.form_detail(
@@ -142,15 +150,19 @@ class Plan:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return requests.validate_requests(self.current_requests, self.detail)
+        return requests.validate_requests(self.current_requests, requests.form_availability(self.detail))
 
     @cached_property
     def applied(self) -> DataFrame:
         return requests.apply_requests(self.numbered, self.validated)
 
+    @cached_property
+    def applied_per_code(self) -> DataFrame:
+        return requests.apply_requests_per_code(self.detail, self.validated)
+
     @cached_property
     def totals(self) -> DataFrame:
-        return summary.branch_totals(self.applied, self.locations)
+        return summary.branch_totals(self.applied_per_code, self.locations)
 
     @cached_property
     def projected(self) -> DataFrame:

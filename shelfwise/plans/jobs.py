@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import allocation as alloc_ops
 from shelfwise.operators import form as form_ops
+from shelfwise.operators import requests as request_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.operators import stock as stock_ops
 from shelfwise.operators import summary as summary_ops
@@ -193,7 +194,7 @@ def excluded_form_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def form_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines on each branch's form."""
     p = Plan(spark, base_dir)
-    return form_ops.form_line_count(p.detail, p.branches)
+    return form_ops.form_line_count(p.listed_stock, p.branches)
 
 
 def stockout_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +223,8 @@ def unclassified_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current requests checked against availability on the forms."""
-    return Plan(spark, base_dir).validated
+    p = Plan(spark, base_dir)
+    return request_ops.validate_requests(p.current_requests, p.availability)
 
 
 def apply_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ def priority_mix_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def priority_mix_projected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of units per priority class after accepted requests."""
     p = Plan(spark, base_dir)
-    return summary_ops.priority_mix(p.applied, "updated_qty", p.locations)
+    return summary_ops.priority_mix(p.applied_per_code, "updated_qty", p.locations)
 
 
 def projected_stock_value(spark: SparkSession, base_dir: str) -> DataFrame:

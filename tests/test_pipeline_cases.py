@@ -164,7 +164,7 @@ def test_form_lines_and_requests(spark, small_dir):
 def test_summary_rows_for_every_branch(spark, small_dir):
     summary = {r.branch_id: r for r in jobs.branch_summary(spark, small_dir).collect()}
     assert set(summary) == {"hill", "west"}
-    assert summary["hill"].title == "shop 1" or summary["hill"].title == "Hill"
+    assert summary["hill"].title == "Hill"
     assert float(summary["hill"].max_value) == 130000.0
     counts = {r.branch_id: r.lines for r in jobs.form_line_count(spark, small_dir).collect()}
     assert counts["hill"] == len([r for r in jobs.form_line_order(spark, small_dir).collect() if r.branch_id == "hill"])
