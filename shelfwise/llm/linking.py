@@ -1,16 +1,16 @@
 """Find the links among rows that meet in lists, without comparing all pairs of a list.
 
 Wave one compares every row with one pivot and groups what links. Wave two
-compares, in lists where several groups meet, the rows outside the largest
-group with the rows of other groups. Links inside a group cannot change it, so
-none that matters is lost, and a list of copies costs one comparison a row.
+compares, in lists where several groups meet, the rows of different groups.
+Links inside a group cannot change it, so none that matters is lost, and a list
+of copies costs one comparison a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import connected_components
@@ -20,35 +20,30 @@ Stage = Callable[[DataFrame], DataFrame]
 
 def link_groups(
     lists: DataFrame,
-    sketches: DataFrame,
-    near: Callable[[str, str], Column],
+    compare: Callable[[DataFrame], DataFrame],
     confirm: Callable[[DataFrame], DataFrame],
     stage: Stage,
 ) -> DataFrame:
     """``node, component`` of every linked row.
 
-    ``lists`` has ``id, key``, with at least two ids per key. ``sketches`` has
-    ``id`` and the columns that ``near`` compares: it gets the suffixes of the
-    two sides and must hold for every pair that ``confirm`` would keep.
-    ``confirm`` takes pairs ``a, b`` and returns those that link.
+    ``lists`` has ``id, key, weight``, with at least two ids per key; the row of
+    most weight is a list's pivot. ``compare`` takes the lists where several
+    groups meet, as ``key, id, part`` (the row's group) with the list's largest
+    group ``main``, its rows ``most`` and all rows ``total``. It returns pairs
+    ``a, b`` of different groups, among them all that ``confirm`` would keep.
+    ``confirm`` takes pairs and returns those that link.
     """
-    pivots = lists.groupBy("key").agg(F.min("id").alias("pivot"))
-    first = lists.join(pivots, "key").where("id <> pivot").groupBy("id").agg(F.min("pivot").alias("pivot"))
-    stars = stage(confirm(first.select(F.col("pivot").alias("a"), F.col("id").alias("b"))))
+    pivots = lists.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("pivot"))
+    first = lists.join(pivots, "key").where("id <> pivot.id").groupBy("id").agg(F.max("pivot").alias("pivot"))
+    stars = stage(confirm(first.select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))))
     groups = connected_components(stars, stage)
     placed = stage(
         lists.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part"))
     )
-    largest = (
+    several = (
         placed.groupBy("key", "part").count().groupBy("key")
-        .agg(F.max(F.struct("count", "part")).alias("m"), F.count("*").alias("parts"))
-        .where("parts > 1").select("key", F.col("m.part").alias("main"))
+        .agg(F.max(F.struct("count", "part")).alias("m"), F.sum("count").alias("total"), F.count("*").alias("parts"))
+        .where("parts > 1").select("key", F.col("m.part").alias("main"), F.col("m.count").alias("most"), "total")
     )
-    open_ = stage(placed.join(largest, "key").join(sketches, "id"))
-    side = lambda s: open_.select("key", *[F.col(c).alias(c + s) for c in open_.columns if c != "key"])
-    pairs = (
-        side("_a").where("part_a <> main_a").join(side("_b"), "key")
-        .where("part_a <> part_b and (id_a < id_b or part_b = main_b)").where(near("_a", "_b"))
-        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    )
-    return connected_components(stage(stars.unionByName(confirm(stage(pairs)))), stage)
+    pairs = stage(compare(placed.join(several, "key")).distinct())
+    return connected_components(stage(stars.unionByName(confirm(pairs))), stage)

@@ -16,7 +16,6 @@ doc_id come back as they are, without a component.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from shelfwise.llm.linking import Stage, link_groups
 KEPT = 128
 KEYS = 8
 COMMON = 100
-BINS = 512
+BLOCK = 256
 SHINGLES_AT_ONCE = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio as a 64-bit fraction
 MARGIN = 0.12  # nearly four standard errors of a sketch's estimate
@@ -49,13 +48,6 @@ def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
     return np.unique((windows ^ windows >> np.uint64(29)).view(np.int64))
 
 
-def occupied(sketch: np.ndarray) -> np.ndarray:
-    """Which of ``BINS`` bins a sketch's hashes fall into, as bits."""
-    bins = np.zeros(BINS, bool)
-    bins[sketch & (BINS - 1)] = True
-    return np.packbits(bins).view(np.int64)
-
-
 def digest(shingles: np.ndarray) -> bytes:
     import xxhash
 
@@ -90,22 +82,25 @@ def map_shingles(docs: DataFrame, size: int, columns: dict[str, tuple[str, Calla
 
 
 def list_keys(sketches: DataFrame) -> DataFrame:
-    """``id, key``: the lists each document goes into."""
+    """``id, keys, weight``: the lists each document goes into, and how common its hashes are."""
     common = (
         sketches.select(F.explode("sketch").alias("key")).groupBy("key").count()
-        .where(F.col("count") > COMMON).select("key")
+        .where(F.col("count") > COMMON)
     )
     known = (
         sketches.select("id", F.explode("sketch").alias("key")).join(common, "key")
-        .groupBy("id").agg(F.collect_list("key").alias("common"))
+        .groupBy("id").agg(F.sort_array(F.collect_list("key")).alias("common"), F.sum("count").alias("met"))
     )
-    rare = F.array_except("sketch", F.coalesce("common", F.array().cast("array<bigint>")))
+    few = F.size("rare") < 0.4 * F.size("sketch")
     return (
         sketches.join(known, "id", "left")
-        .withColumn("rare", rare)
+        .withColumn("rare", F.array_except("sketch", F.coalesce("common", F.array().cast("array<bigint>"))))
         .withColumn("keys", F.slice("rare", 1, KEYS))
-        .withColumn("keys", F.when(F.size("rare") < 0.4 * F.size("sketch"), F.concat("keys", F.slice(F.sort_array("common"), 1, KEYS))).otherwise(F.col("keys")))
-        .select("id", F.explode("keys").alias("key"))
+        .select(
+            "id",
+            F.when(few, F.concat("keys", F.slice("common", 1, KEYS))).otherwise(F.col("keys")).alias("keys"),
+            (F.coalesce("met", F.lit(0)) / F.size("sketch")).alias("weight"),
+        )
     )
 
 
@@ -115,10 +110,81 @@ def overlap(a: str, b: str, n_a: str, n_b: str) -> Column:
     return common / (F.col(n_a) + F.col(n_b) - common)
 
 
-def estimate(a: str, b: str) -> Column:
-    """The share of the smallest hashes of both sets together that both have."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
+def estimates(sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For all pairs of sketches, the estimated similarity of their sets, and whether it is exact.
+
+    Up to the smaller of two sketches' largest hashes both are complete, and so is their union.
+    """
+    sizes = np.array([len(s) for s in sketches])
+    _, column, times = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    shared = (times > 1)[column]
+    has = np.zeros((len(sketches), int((times > 1).sum())), np.float32)
+    has[np.repeat(np.arange(len(sketches)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]] = 1
+    common = (has @ has.T).astype(float)
+    whole = sizes < KEPT
+    last = np.where(whole, np.iinfo(np.int64).max, [s[-1] for s in sketches])
+    within = np.stack([np.searchsorted(s, last, "right") for s in sketches])
+    return common / (within + within.T - common), whole[:, None] & whole
+
+
+def similar_pairs(rows: pa.Table, similarity: float) -> pa.RecordBatch:
+    """The likely links ``a, b`` between parts, among rows of the same list and two blocks.
+
+    A pair that shares several lists comes from the one of least key only.
+    """
+    ids, n, part, key, low, high, own = (rows.column(c).to_numpy() for c in ("id", "n", "part", "key", "low", "high", "own"))
+    found, exact = estimates([s.values.to_numpy() for s in rows.column("sketch")])
+    differ = lambda values: values[:, None] != values
+    ok = found >= np.where(exact, similarity, similarity - MARGIN)
+    ok &= np.minimum(n[:, None], n) >= similarity * np.maximum(n[:, None], n)
+    ok &= differ(part) & ~differ(key) & ~differ(low) & ~differ(high) & (differ(own) | (low == high))
+    a, b = np.nonzero(np.triu(ok, 1))
+    lists = np.full((len(ids), 2 * KEYS), np.iinfo(np.int64).max)
+    for row, keys in zip(lists, rows.column("keys")):
+        row[: len(keys)] = keys.values.to_numpy()
+    both = (lists[a][:, :, None] == lists[b][:, None, :]).any(axis=2)
+    once = np.where(both, lists[a], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max) == key[a]
+    a, b = ids[a[once]], ids[b[once]]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def candidates(rows: DataFrame, similarity: float) -> DataFrame:
+    """The likely links ``a, b`` between the parts of each list.
+
+    A long list is cut into blocks of about ``BLOCK`` rows, and each two blocks meet in a group of
+    their own, so no task gets a whole list. Blocks of the list's main part do not meet each other.
+    """
+    short = F.col("total") <= BLOCK
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1))
+    outer = F.when(short, 1).otherwise(blocks(F.col("total") - F.col("most")))
+    hashed = F.xxhash64("id")
+    placed = (
+        rows.withColumn("outer", outer).withColumn("inner", blocks(F.col("most")))
+        .withColumn("outside", short | (F.col("part") != F.col("main")))
+        .withColumn("own", F.when(F.col("outside"), F.pmod(hashed, "outer")).otherwise(F.col("outer") + F.pmod(hashed, "inner")))
+        .withColumn("met", F.when(short, 1).when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("met") - 1)))
+        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+        .select("key", "low", "high", "own", "id", "part", "n", "keys", "sketch")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            held = (pa.concat_tables([held, new]) if held else new).combine_chunks()
+            group = np.stack([held.column(c).to_numpy() for c in ("key", "low", "high")])
+            start = 0
+            for end in np.nonzero((group[:, 1:] != group[:, :-1]).any(axis=0))[0] + 1:
+                if end - start >= BLOCK:
+                    yield similar_pairs(held.slice(start, end - start), similarity)
+                    start = end
+            held = held.slice(start)
+        if held:
+            yield similar_pairs(held, similarity)
+
+    grouped = placed.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return grouped.mapInArrow(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -132,32 +198,21 @@ def near_duplicates(docs: DataFrame, stage: Stage, similarity: float = 0.8, size
     base = stage(map_shingles(docs, size, {
         "n_shingles": ("long", len),
         "sketch": ("array<long>", lambda shingles: shingles[:KEPT]),
-        "bins": ("array<long>", lambda shingles: occupied(shingles[:KEPT])),
         "digest": ("binary", digest),
     }).withColumnRenamed("id", "doc_id"))
     same = ["n_shingles", "digest"]
     classes = stage(base.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).where("id is not null"))
-    sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch", "bins", F.col("n_shingles").alias("n")).join(classes.select("id"), "id"))
+    sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch", F.col("n_shingles").alias("n")).join(classes.select("id"), "id"))
 
-    lists = list_keys(sketches)
+    keys = stage(list_keys(sketches))
+    lists = keys.select("id", "weight", F.explode("keys").alias("key"))
     shared = lists.groupBy("key").count().where("count > 1").select("key")
     lists = stage(lists.join(shared, "key"))
     listed = lists.select(F.col("id").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(listed, "doc_id", "left_semi")
     sets = stage(map_shingles(texts, size, {"shingles": ("array<long>", lambda shingles: shingles)}))
-    least = similarity - MARGIN
-
-    def alike(a: str, b: str) -> Column:
-        """The cheap tests first: neither rules out a pair that the estimate would let through."""
-        sizes = F.least("n" + a, "n" + b) >= similarity * F.greatest("n" + a, "n" + b)
-        bins = [F.bit_count(F.get("bins" + a, F.lit(i)).bitwiseXOR(F.get("bins" + b, F.lit(i)))) for i in range(BINS // 64)]
-        a, b = "sketch" + a, "sketch" + b
-        common = least * F.greatest(F.size(a), F.size(b))
-        # A bin that only one side fills holds a hash that only that side has.
-        far = reduce(Column.__add__, bins) > F.size(a) + F.size(b) - 2 * common
-        return sizes & ~far & (F.size(F.array_intersect(a, b)) >= common) & (estimate(a, b) >= least)
-
-    found = link_groups(lists, sketches, alike, lambda pairs: confirmed(pairs, sets, similarity), stage)
+    compare = lambda rows: candidates(rows.join(keys.select("id", "keys"), "id").join(sketches, "id"), similarity)
+    found = link_groups(lists, compare, lambda pairs: confirmed(pairs, sets, similarity), stage)
     named = classes.join(found, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (
         base.select("doc_id", *same).join(named, same, "left")
