@@ -81,9 +81,10 @@ def map_shingles(docs: DataFrame, size: int, columns: dict[str, tuple[str, Calla
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
-def list_keys(sketches: DataFrame) -> DataFrame:
+def list_keys(sketches: DataFrame, stage: Stage) -> DataFrame:
     """``id, keys, weight``: the lists each document goes into, and how common its hashes are."""
-    common = (
+    # Written first: Spark then knows its size, and can leave the sketches where they are.
+    common = stage(
         sketches.select(F.explode("sketch").alias("key")).groupBy("key").count()
         .where(F.col("count") > COMMON)
     )
@@ -204,7 +205,7 @@ def near_duplicates(docs: DataFrame, stage: Stage, similarity: float = 0.8, size
     classes = stage(base.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).where("id is not null"))
     sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch", F.col("n_shingles").alias("n")).join(classes.select("id"), "id"))
 
-    keys = stage(list_keys(sketches))
+    keys = stage(list_keys(sketches, stage))
     lists = keys.select("id", "weight", F.explode("keys").alias("key"))
     shared = lists.groupBy("key").count().where("count > 1").select("key")
     lists = stage(lists.join(shared, "key"))
