@@ -3,7 +3,8 @@
 Wave one compares every row with one pivot and groups what links. Wave two
 compares, in lists where several groups meet, the rows of different groups.
 Links inside a group cannot change it, so none that matters is lost, and a list
-of copies costs one comparison a row.
+of copies costs one comparison a row. Of the pairs found, each row first has
+only one confirmed; pairs whose rows then are in one group need no more work.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from shelfwise.operators.components import connected_components
 
 Stage = Callable[[DataFrame], DataFrame]
 
+ROUNDS = 2
+
 
 def link_groups(
     lists: DataFrame,
@@ -45,5 +48,18 @@ def link_groups(
         .agg(F.max(F.struct("count", "part")).alias("m"), F.sum("count").alias("total"), F.count("*").alias("parts"))
         .where("parts > 1").select("key", F.col("m.part").alias("main"), F.col("m.count").alias("most"), "total")
     )
-    pairs = stage(compare(placed.join(several, "key")).distinct())
-    return connected_components(stage(stars.unionByName(confirm(pairs))), stage)
+    links, left = stars, stage(compare(placed.join(several, "key")).distinct())
+    for _ in range(ROUNDS):
+        ends = left.select(F.col("a").alias("id"), F.col("b").alias("other")).union(left.select("b", "a"))
+        chosen = stage(
+            ends.groupBy("id").agg(F.min("other").alias("other"))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        )
+        links = stage(links.unionByName(confirm(chosen)))
+        groups = connected_components(links, stage)
+        part = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}"))
+        left = stage(
+            left.join(chosen, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
+            .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+        )
+    return connected_components(stage(links.unionByName(confirm(left))), stage)

@@ -2,11 +2,13 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     byte_bpe, license_scan, line_dedup, minhash_dedup, mixing, quality_classifier, quality_rules, sharding, surrogates,
@@ -135,6 +137,14 @@ def test_near_duplicates_by_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_edit_distance_equals_the_table(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abé ", k=rng.randint(0, 90)))
+    pairs = [(a, a[:9] + word()[:3] + a[11:] if i % 2 else word()) for i, a in enumerate(word() for _ in range(400))]
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.levenshtein("a", "b").alias("d")).collect()
+    assert [line_dedup.edit_distance(r.a, r.b) for r in rows] == [r.d for r in rows]
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "This long line stands in more than one of the documents here, word for word and with all of its many parts"
     texts = [None, "", f"own words\n{line}", f"{line.upper()}!\nshort", f"{line}\n{line}\nother", "short\nshort"]
