@@ -18,7 +18,7 @@ from shelfwise.operators.components import connected_components
 
 Stage = Callable[[DataFrame], DataFrame]
 
-ROUNDS = 2
+ROUNDS = 1
 
 
 def link_groups(
