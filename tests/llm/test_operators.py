@@ -152,6 +152,25 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert found == {0: None, 1: "", 2: texts[2], 3: "short", 4: "other", 5: "short\nshort"}
 
 
+def test_lines_with_changed_words_are_found(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+    lines, changed = [], []
+    for size in (10, 20, 30, 50, 100):
+        for _ in range(80):
+            words = [word() for _ in range(size)]
+            copy = list(words)
+            for at in rng.sample(range(size), max(1, size // 15)):
+                copy[at] = word()
+            lines.append(" ".join(words))
+            changed.append(" ".join(copy))
+    alike = [line_dedup.edit_distance(a, b) <= 0.1 * max(len(a), len(b)) for a, b in zip(lines, changed)]
+    found = {r.doc_id: r.lines_dropped for r in line_dedup.drop_repeated_lines(table(spark, lines + changed), stager(spark, "test")).collect()}
+    dropped = [found[len(lines) + i] for i in range(len(lines))]
+    assert sum(found.values()) == sum(dropped) and all(a or not d for a, d in zip(alike, dropped))
+    assert sum(alike) > 300 and sum(dropped) >= 0.99 * sum(alike)
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # The people, addresses and numbers here are made up for this test.
     texts = [None, "", "no data in version 1.2.3 of 2020", "Mail ann.b7@mail.test.org or +1 (202) 555-0143", "ann.b7@mail.test.org and Frau Maria Muster, card 4111 1111 1111 1111, 10.1.2.3"]
