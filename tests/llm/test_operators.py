@@ -147,9 +147,9 @@ def test_edit_distance_equals_the_table(spark):
 
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "This long line stands in more than one of the documents here, word for word and with all of its many parts"
-    texts = [None, "", f"own words\n{line}", f"{line.upper()}!\nshort", f"{line}\n{line}\nother", "short\nshort"]
+    texts = [None, "", f"own words\n{line}", f"{line.upper()}!\nshort", f"{line}\n{line}\nother", "short\nShort.\n--\n--\nshorts"]
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table(spark, texts), stager(spark, "test")).collect()}
-    assert found == {0: None, 1: "", 2: texts[2], 3: "short", 4: "other", 5: "short\nshort"}
+    assert found == {0: None, 1: "", 2: texts[2], 3: "short", 4: "other", 5: "--\n--\nshorts"}
 
 
 def test_lines_with_changed_words_are_found(spark):
