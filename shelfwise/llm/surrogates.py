@@ -91,12 +91,14 @@ def _luhn(digits: str) -> int:
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: str = MALE) -> str:
     """The replacement of one mention."""
     seed = f"{kind}|{identity(kind, value)}|{attempt}".encode()
-    drawn = iter(hashlib.shake_256(key + b"|" + seed).digest(4 * len(value) + 64))
+    drawn = iter(hashlib.shake_256(key + b"|" + seed).digest(4 * (len(value) + attempt) + 64))
     pick = lambda options: options[(next(drawn) << 8 | next(drawn)) % len(options)]
     if kind == "ip":
         return ".".join(str(1 + pick(range(254))) for _ in range(4))
     if kind == "name":
         given, *family = value.split(" ")
+        if not family:  # a family name, longer with the draws, so there are always enough
+            return "".join(pick(_alike(c)) for c in given + given[-1] * (attempt // 3))
         script = "cyrillic" if "Ѐ" <= given[0] <= "ӿ" else "latin"
         new = pick(GIVEN[script, gender])
         family = ["".join(pick(_alike(c)) for c in f) for f in family]

@@ -184,6 +184,15 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.search(r"Frau (\w+) [A-Z][a-z]{5},", rows[4].text)[1] in surrogates.GIVEN["latin", "f"]
 
 
+def test_many_single_names_get_distinct_surrogates(spark):
+    # The people are made up for this test.
+    names = [*"ABCDEFGHIJKLMNOPQRSTUVWXYZ", *(f"{a}{b}son" for a in "BDFGHKLMNP" for b in "aeiouyäö")]
+    texts = [f"Mr {name}," for name in names]
+    rows = surrogates.replace_personal_data(table(spark, texts), b"key", stager(spark, "test")).collect()
+    found = [re.fullmatch(r"Mr (\w+),", r.text) for r in rows]
+    assert len({m[1] for m in found}) == len(names) and not {m[1] for m in found} & set(names)
+
+
 def test_vector_search_by_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [rng.normal(size=8).tolist() for _ in range(300)]
