@@ -4,10 +4,14 @@ Detected are e-mail addresses, phone numbers, IPv4 addresses, card numbers,
 access tokens and names after a title. A surrogate follows from a key, so the
 same entity gets the same surrogate in every document, and it keeps the
 original's shape: digits stay digits, letters keep case and script, a given name
-keeps the gender of its title, and separators stay in place.
+keeps the gender of its title, and separators stay in place. Each part of a name
+has its own surrogate, so "Mr John Smith" and "Mr Smith" stay one family; a
+single name after a title counts as a family name.
 
 Two entities may draw the same surrogate, or one that is itself a real entity of
-the corpus. All but the first then draw again until none collide.
+the corpus. All but the first then draw again until none collide. Names, tokens
+and addresses get longer with the draws, so there are always enough. Initials
+may collide.
 
 Null and empty texts come back as they are. Rows with a null doc_id get first
 draws. Columns of the input named like an added column are replaced.
@@ -39,38 +43,56 @@ GIVEN = {
     ("cyrillic", MALE): "Антон Борис Вадим Глеб Денис Егор Иван Кирилл Лев Олег".split(),
 }
 
+UPPER = "".join(c for c in map(chr, [*range(0x530), *range(0x1E00, 0x2000)]) if c.isupper())
+#: Small words inside a family name, which stay.
+PARTICLES = "van|von|vom|zu|zur|der|den|dem|de|del|della|di|da|dos|du|la|le|las|los|el|al|bin|ben|ibn|ter|ten|af"
+_title = rf"\b(?:{'|'.join(TITLES)})\b\.?"
+_name = rf"(?!{_title})(?:[{UPPER}]\.|[{UPPER}][^\W\d_]*(?:['’][{UPPER}][^\W\d_]*|-[^\W\d_]+)*)"
+
+#: Where two overlap, the kind listed first wins.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "token": r"(?i:\b(?:token|secret|password|api[_-]?key))\s*[=:]\s*[\"']?(?P<value>[\w+/-]{16,})",
+    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)",
-    "name": rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<value>[^\W\d_]+(?: [^\W\d_]+)?)",
+    "name": rf"{_title} (?P<value>(?:(?:{PARTICLES}) )*{_name}(?: (?:(?:{PARTICLES}) )*{_name})*)",
 }
 #: A text without these characters or words cannot hold the kind.
-HINTS = {"email": "@", "token": r"(?i)token|secret|password|api", "ip": r"\d\.\d", "card": r"\d[\d -]{11}", "phone": r"\d[ .-]\d|\+\d", "name": "|".join(TITLES)}
+HINTS = {"token": r"(?i)token|secret|password|api", "email": "@", "ip": r"\d\.\d", "card": r"\d[\d -]{11}", "phone": r"\d[ .-]\d|\+\d", "name": "|".join(TITLES)}
 COMPILED = {k: (re.compile(HINTS[k]).search, re.compile(p).finditer) for k, p in PATTERNS.items()}
+_name_part = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*").finditer
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
-    """``start, end, kind`` of each entity, in order; where two overlap, the kind listed first wins."""
+    """``start, end, kind`` of each entity, in order."""
     found: list[tuple[int, int, str]] = []
-    if not text or not re.search(r"[\d@]", text) and not COMPILED["name"][0](text):
-        return found
     for kind, (hint, places) in COMPILED.items():
-        if hint(text):
+        if text and hint(text):
             for m in places(text):
                 start, end = m.span("value") if "value" in m.re.groupindex else m.span()
-                if kind == "name" and not m["value"][0].isupper():
-                    continue
                 if all(end <= s or start >= e for s, e, _ in found):
                     found.append((start, end, kind))
     return sorted(found)
 
 
+def parts(text: str, start: int, end: int, kind: str) -> list[tuple[int, int, str]]:
+    """What of an entity gets a surrogate of its own: of a name each given and family name, so that shorter mentions agree."""
+    if kind != "name":
+        return [(start, end, kind)]
+    family = text.rfind(" ", start, end)
+    title = re.search(r"([^\s.]+)\.? $", text[max(0, start - 12) : start])
+    gender = TITLES.get(title[1], MALE) if title else MALE
+    return [
+        (m.start(), m.end(), "initial" if text[m.end() : m.end() + 1] == "." and m.end() - m.start() == 1 and m.end() < end
+         else "family" if m.start() > family or family < 0 else gender)
+        for m in _name_part(text, start, end) if m[0][0].isupper() or "-" == text[m.start() - 1]
+    ]
+
+
 def identity(kind: str, value: str) -> str:
     """What two mentions of one entity have in common, whatever their format."""
-    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.casefold() if kind in ("email", "name") else value
+    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value if kind in ("ip", "token") else value.casefold()
 
 
 @lru_cache(maxsize=4096)
@@ -81,30 +103,30 @@ def _alike(character: str) -> str:
     if character.isascii():
         return "abcdefghijklmnopqrstuvwxyz" if character.islower() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     block = ord(character) // 128 * 128
-    return "".join(c for c in map(chr, range(block, block + 128)) if c.isalpha() and c.islower() == character.islower())
+    return "".join(c for c in map(chr, range(block, block + 128)) if c.isalpha() and c.islower() == character.islower()) or character
 
 
 def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
-def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: str = MALE) -> str:
-    """The replacement of one mention."""
+def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
+    """The replacement of one part of a mention."""
     seed = f"{kind}|{identity(kind, value)}|{attempt}".encode()
     drawn = iter(hashlib.shake_256(key + b"|" + seed).digest(4 * (len(value) + attempt) + 64))
     pick = lambda options: options[(next(drawn) << 8 | next(drawn)) % len(options)]
     if kind == "ip":
         return ".".join(str(1 + pick(range(254))) for _ in range(4))
-    if kind == "name":
-        given, *family = value.split(" ")
-        if not family:  # a family name, longer with the draws, so there are always enough
-            return "".join(pick(_alike(c)) for c in given + given[-1] * (attempt // 3))
-        script = "cyrillic" if "Ѐ" <= given[0] <= "ӿ" else "latin"
-        new = pick(GIVEN[script, gender])
-        family = ["".join(pick(_alike(c)) for c in f) for f in family]
-        return " ".join([new.upper() if len(given) > 1 and given.isupper() else new, *family])
+    if kind in (FEMALE, MALE):
+        script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
+        new = "-".join(pick(GIVEN[script, kind]) for _ in range(attempt + 1))
+        return new.upper() if len(value) > 1 and value.isupper() else new
+    longer = attempt // 3
+    if kind in ("family", "token"):
+        value += value[-1] * longer
     if kind == "email":
         local, _, domain = value.partition("@")
+        local += "x" * longer
         host, _, _ = domain.rpartition(".")
         low = lambda s: "".join(pick(_alike(c.lower())) if c.isalnum() else c for c in s)
         new = f"{low(local)}@{low(host)}.example"
@@ -117,44 +139,40 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: str =
     return "".join(new)
 
 
-def _gender(text: str, start: int) -> str:
-    title = re.search(r"([^\s.]+)\.? $", text[max(0, start - 12) : start])
-    return TITLES.get(title[1], MALE) if title else MALE
-
-
 def mentions(docs: DataFrame) -> DataFrame:
-    """``doc_id, kind, entity, value, gender`` of everything found."""
+    """``doc_id, kind, entity, value`` of everything that needs a surrogate of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (doc_id, kind, identity(kind, t[s:e]), t[s:e], _gender(t, s) if kind == "name" else "")
-                for doc_id, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for s, e, kind in entities(t)
+                (doc_id, kind, identity(kind, t[s:e]), t[s:e])
+                for doc_id, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                for place in entities(t) for s, e, kind in parts(t, *place) if kind != "initial"
             ]
             if rows:
-                types = [pa.int64(), *[pa.string()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "kind", "entity", "value", "gender"])
+                types = [pa.int64(), *[pa.string()] * 3]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "kind", "entity", "value"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, kind string, entity string, value string, gender string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, kind string, entity string, value string")
 
 
 def draws(found: DataFrame, key: bytes, stage: Stage) -> DataFrame:
     """``kind, entity, attempt`` of the entities whose first surrogate collides."""
 
     @F.udf("string", useArrow=True)
-    def drawn(kind, value, gender, attempt):
-        return identity(kind, surrogate(kind, value, key, attempt, gender or MALE))
+    def drawn(kind, value, attempt):
+        return identity(kind, surrogate(kind, value, key, attempt))
 
-    table = found.groupBy("kind", "entity").agg(F.min("value").alias("value"), F.min("gender").alias("gender"))
+    table = found.groupBy("kind", "entity").agg(F.min("value").alias("value"))
     known = stage(table.withColumn("attempt", F.lit(0)))
     real = known.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
     while True:
         order = Window.partitionBy("kind", "surrogate").orderBy("attempt", "entity")
         known = stage(
-            known.withColumn("surrogate", drawn("kind", "value", "gender", "attempt"))
+            known.withColumn("surrogate", drawn("kind", "value", "attempt"))
             .withColumn("turn", F.row_number().over(order)).join(real, ["kind", "surrogate"], "left")
             .withColumn("again", (F.col("turn") > 1) | F.col("real").isNotNull())
-            .select("kind", "entity", "value", "gender", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"), "again")
+            .select("kind", "entity", "value", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"), "again")
         )
         if not known.where("again").limit(1).count():
             return known.where("attempt > 0").select("kind", "entity", "attempt")
@@ -175,13 +193,14 @@ def replace_personal_data(docs: DataFrame, key: bytes, stage: Stage) -> DataFram
         for batch in batches:
             texts, counts = [], []
             for text, attempts in zip(batch.column("text").to_pylist(), batch.column("_attempts").to_pylist()):
-                attempts, parts, at = dict(attempts or ()), [], 0
-                for start, end, kind in (places := entities(text)):
+                attempts, new, at = dict(attempts or ()), [], 0
+                places = entities(text)
+                for start, end, kind in (part for place in places for part in parts(text, *place)):
                     value = text[start:end]
                     attempt = attempts.get(f"{kind}|{identity(kind, value)}", 0)
-                    parts += [text[at:start], surrogate(kind, value, key, attempt, _gender(text, start))]
+                    new += [text[at:start], surrogate(kind, value, key, attempt)]
                     at = end
-                texts.append("".join([*parts, text[at:]]) if places else text)
+                texts.append("".join([*new, text[at:]]) if places else text)
                 counts.append(len(places))
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.string()), pa.array(counts, pa.int32())], [*kept, "text", "replaced"])
 

@@ -184,13 +184,23 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.search(r"Frau (\w+) [A-Z][a-z]{5},", rows[4].text)[1] in surrogates.GIVEN["latin", "f"]
 
 
+def test_names_are_replaced_whole_and_agree(spark):
+    # The people are made up for this test.
+    texts = ["Mr Smith said no. Mr Smith went to Mr John Ronald Smith and Frau Anna Weber-Klein.", "Mr J. Smith's hat, Frau von der Klein here"]
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, texts), b"key", stager(spark, "test")).collect()}
+    m = re.fullmatch(r"Mr (\w+) said no\. Mr (\w+) went to Mr [\w-]+ [\w-]+ (\w+) and Frau [\w-]+ (\w+)-(\w+)\.", rows[0].text)
+    n = re.fullmatch(r"Mr [A-Z]\. (\w+)'s hat, Frau von der (\w+) here", rows[1].text)
+    assert m[1] == m[2] == m[3] == n[1] and m[5] == n[2] and (rows[0].replaced, rows[1].replaced) == (4, 2)
+    assert not re.search("Smith|John|Ronald|Anna|Weber|Klein", rows[0].text + rows[1].text)
+
+
 def test_many_single_names_get_distinct_surrogates(spark):
     # The people are made up for this test.
     names = [*"ABCDEFGHIJKLMNOPQRSTUVWXYZ", *(f"{a}{b}son" for a in "BDFGHKLMNP" for b in "aeiouyäö")]
-    texts = [f"Mr {name}," for name in names]
+    texts = [f"Mr {name}, Mr {name}a Muster" for name in names]
     rows = surrogates.replace_personal_data(table(spark, texts), b"key", stager(spark, "test")).collect()
-    found = [re.fullmatch(r"Mr (\w+),", r.text) for r in rows]
-    assert len({m[1] for m in found}) == len(names) and not {m[1] for m in found} & set(names)
+    found = [re.fullmatch(r"Mr (\w+), Mr ([\w-]+) \w+", r.text) for r in rows]
+    assert len({m[1] for m in found}) == len({m[2] for m in found}) == len(names) and not {m[1] for m in found} & set(names)
 
 
 def test_vector_search_by_brute_force(spark):
