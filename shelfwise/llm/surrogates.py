@@ -1,7 +1,7 @@
 """Replace personal data by surrogates of the same kind and format.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, card numbers,
-access tokens and names after a title. A surrogate follows from a key, so the
+access tokens, passwords and names after a title. A surrogate follows from a key, so the
 same entity gets the same surrogate in every document, and it keeps the
 original's shape: digits stay digits, letters keep case and script, a given name
 keeps the gender of its title, and separators stay in place. Each part of a name
@@ -51,7 +51,8 @@ _name = rf"(?!{_title})(?:[{UPPER}]\.|[{UPPER}][^\W\d_]*(?:['’][{UPPER}][^\W\d
 
 #: Where two overlap, the kind listed first wins.
 PATTERNS = {
-    "token": r"(?i:\b(?:token|secret|password|api[_-]?key))\s*[=:]\s*[\"']?(?P<value>[\w+/-]{16,})",
+    "token": r"(?i:(?:(?P<short>passw(?:or)?d|passphrase|pwd)|token|secret|api[ _-]?key)[\w-]{0,40})[\"']?\s*[=:]\s*(?P<quote>[\"'])?"
+    r"(?P<value>(?(short)(?(quote)[^\"'\n]+|[^\s\"'<>,;&]*\w)|[\w+/.=~-]{15,}\w))",
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
@@ -59,7 +60,7 @@ PATTERNS = {
     "name": rf"{_title} (?P<value>(?:(?:{PARTICLES}) )*{_name}(?: (?:(?:{PARTICLES}) )*{_name})*)",
 }
 #: A text without these characters or words cannot hold the kind.
-HINTS = {"token": r"(?i)token|secret|password|api", "email": "@", "ip": r"\d\.\d", "card": r"\d[\d -]{11}", "phone": r"\d[ .-]\d|\+\d", "name": "|".join(TITLES)}
+HINTS = {"token": r"(?i)token|secret|passw|passphrase|pwd|api[ _-]?key", "email": "@", "ip": r"\d\.\d", "card": r"\d[\d -]{11}", "phone": r"\d[ .-]\d|\+\d", "name": "|".join(TITLES)}
 COMPILED = {k: (re.compile(HINTS[k]).search, re.compile(p).finditer) for k, p in PATTERNS.items()}
 _name_part = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*").finditer
 

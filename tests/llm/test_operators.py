@@ -203,6 +203,15 @@ def test_many_single_names_get_distinct_surrogates(spark):
     assert len({m[1] for m in found}) == len({m[2] for m in found}) == len(names) and not {m[1] for m in found} & set(names)
 
 
+def test_secrets_are_found_in_every_form():
+    # The secrets are made up for this test.
+    long = "Zx81kQw9Lm27Rt5Vb3"
+    for before in ("access_token=", "client_secret=", "secret_key = ", '{"token": "', "api_key: '", "API key: "):
+        assert [(before + long)[s:e] for s, e, _ in surrogates.entities(before + long)] == [long]
+    for text, secret in (("password: tulip", "tulip"), ('"db_password": "a b!c"', "a b!c"), ("PASSWORD=x7&y=1", "x7"), ("token=aaaa.bbbb.cccc.dddd.", "aaaa.bbbb.cccc.dddd")):
+        assert [text[s:e] for s, e, _ in surrogates.entities(text)] == [secret]
+
+
 def test_vector_search_by_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [rng.normal(size=8).tolist() for _ in range(300)]
