@@ -22,17 +22,40 @@ from pyspark.sql import DataFrame
 #: Phrases that name a licence by themselves.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Standard notices and the opening grants of common licences, with their SPDX names.
+#: The opening grants of licences whose whole text is a template.
+OPENINGS = {
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+}
+
+#: Standard notices and the whole texts of short licences, with their SPDX names.
 TEMPLATES = {
     "mit": [
         "[released|licensed|distributed] under the [terms of the] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files the software to deal in the software without restriction",
+        OPENINGS["mit"] + " including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+        "copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or "
+        "substantial portions of the software the software is provided as is without warranty of any kind express or implied including "
+        "but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+        "the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or "
+        "otherwise arising from out of or in connection with the software or the use or other dealings in the software",
     ],
     "apache-2.0": ["licensed under the apache license version 2 0 [the license]"],
     "gpl-2.0": ["[licensed|released|distributed] under the [terms of the] [gnu] general public license [{12} as published by the free software foundation {2}] version 2 [or later]"],
     "gpl-3.0": ["[licensed|released|distributed] under the [terms of the] [gnu] general public license [{12} as published by the free software foundation {2}] version 3 [or later]"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
+    "bsd": [
+        OPENINGS["bsd"] + " [1] redistributions of source code must retain the above copyright notice this list of conditions and the "
+        "following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+        "following disclaimer in the documentation and or other materials provided with the distribution "
+        "[[3] neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission] this software is provided by {12} as is and any express or implied "
+        "warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed in no event shall {12} be liable for any direct indirect incidental special exemplary or consequential damages "
+        "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+        "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+        "arising in any way out of the use of this software even if advised of the possibility of such damage",
+    ],
     "cc-by-4.0": ["[licensed] under [a|the] [creative commons attribution|cc by] [license] 4 0 [international]"],
     "cc-by-nc-4.0": ["licensed under [a|the] cc by nc 4 0"],
     "copyright": ["copyright [c] {8} all rights reserved"],
@@ -107,12 +130,13 @@ class Automaton:
 
 
 @lru_cache(maxsize=1)
-def _compiled() -> tuple[dict[bytes, list[tuple[str, Automaton]]], re.Pattern, re.Pattern]:
-    starts: dict[bytes, list[tuple[str, Automaton]]] = {}
-    for label, templates in TEMPLATES.items():
-        for automaton in map(Automaton, templates):
-            for word in automaton.first:
-                starts.setdefault(word, []).append((label, automaton))
+def _compiled() -> tuple[dict[bytes, list[tuple[str, float, Automaton]]], re.Pattern, re.Pattern]:
+    starts: dict[bytes, list[tuple[str, float, Automaton]]] = {}
+    scored = [(label, 1.0, t) for label, templates in TEMPLATES.items() for t in templates]
+    for label, score, template in [*scored, *((label, 0.75, t) for label, t in OPENINGS.items())]:
+        automaton = Automaton(template)
+        for word in automaton.first:
+            starts.setdefault(word, []).append((label, score, automaton))
     edge, gap = rb"[0-9a-z\x80-\xFF]", rb"[^0-9a-z\x80-\xFF]+"
     phrases = b"|".join(gap.join(p.encode().split()) for p in PHRASES)
     phrase = re.compile(b"(?<!%b)(?:%b)(?!%b)" % (edge, phrases, edge))
@@ -122,21 +146,24 @@ def _compiled() -> tuple[dict[bytes, list[tuple[str, Automaton]]], re.Pattern, r
 def scan(text: bytes) -> tuple:
     """``n_words, n_base, first_word, last_word, base_labels, labels, score`` of one UTF-8 text.
 
-    The score is 1 if a template accepts, 0.5 if only a phrase occurs, else 0.
+    The score is 1 if a template accepts, 0.75 if a licence only opens like one
+    and then differs or ends, 0.5 if only a phrase occurs, else 0.
     """
     starts, phrase, hint = _compiled()
     text = text.lower()  # of bytes: A-Z only
     words = WORD.findall(text)
-    places, base, more = [], set(), set()
+    places, base, more = [], set(), {}
     for m in phrase.finditer(text):
         places.append(len(WORD.findall(text[: m.start()])))
         base.add(PHRASES[b" ".join(WORD.findall(m.group())).decode()])
     if places or hint.search(text):
         for i, w in enumerate(words):
-            more.update(label for label, automaton in starts.get(w, ()) if label not in more and automaton.match(words, i))
+            for label, score, automaton in starts.get(w, ()):
+                if more.get(label, 0) < score and automaton.match(words, i):
+                    more[label] = score
     return (
         len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
-        ",".join(sorted(base | more)), 1.0 if more else 0.5 if base else 0.0,
+        ",".join(sorted(base | more.keys())), max(more.values(), default=0.5 if base else 0.0),
     )
 
 

@@ -113,6 +113,15 @@ def test_license_templates():
     assert scan("überall rights reserved")[1] == 0 and scan("") == (0, 0, None, None, "", "", 0.0)
 
 
+def test_changed_licenses_score_less_than_whole_ones():
+    for label in ("mit", "bsd"):
+        whole = re.sub(r"\{\d+\}", "the holder", license_scan.TEMPLATES[label][-1]).replace("[", "").replace("]", "")
+        changed = whole.replace("conditions", "conditions and never for profit", 1)
+        opening = license_scan.OPENINGS[label]
+        found = [license_scan.scan(t.encode())[5:] for t in (whole, changed, opening, whole.rsplit(" ", 1)[0])]
+        assert found == [(label, 1.0), (label, 0.75) if label == "mit" else ("", 0.0), (label, 0.75), (label, 0.75)]
+
+
 def test_near_duplicates_by_brute_force(spark):
     base = [[f"v{(s * 31 + i * i) % 5000}" for i in range(80)] for s in range(12)]
     texts = [None, "", "one two", "One TWO", "x"]
