@@ -56,7 +56,7 @@ TEMPLATES = {
         "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
         "arising in any way out of the use of this software even if advised of the possibility of such damage",
     ],
-    "cc-by-4.0": ["[licensed] under [a|the] [creative commons attribution|cc by] [license] 4 0 [international]"],
+    "cc-by-4.0": ["creative commons attribution [license] 4 0 [international]", "cc by [license] 4 0 [international]"],
     "cc-by-nc-4.0": ["licensed under [a|the] cc by nc 4 0"],
     "copyright": ["copyright [c] {8} all rights reserved"],
 }
@@ -111,6 +111,13 @@ class Automaton:
                 open_.append(s)
         return seen
 
+    @staticmethod
+    def hint(template: str) -> str:
+        """The longest word that every match of the template has."""
+        while "[" in template:
+            template = re.sub(r"\[[^\[\]]*\]", " ", template)
+        return max(re.findall(r"(?<!\S)[^\s{}]+", template), key=len)
+
     @property
     def first(self) -> set[bytes]:
         return {w for s in self.closure({0}) for w in self.steps[s]}
@@ -133,14 +140,16 @@ class Automaton:
 def _compiled() -> tuple[dict[bytes, list[tuple[str, float, Automaton]]], re.Pattern, re.Pattern]:
     starts: dict[bytes, list[tuple[str, float, Automaton]]] = {}
     scored = [(label, 1.0, t) for label, templates in TEMPLATES.items() for t in templates]
-    for label, score, template in [*scored, *((label, 0.75, t) for label, t in OPENINGS.items())]:
+    scored += [(label, 0.75, t) for label, t in OPENINGS.items()]
+    for label, score, template in scored:
         automaton = Automaton(template)
         for word in automaton.first:
             starts.setdefault(word, []).append((label, score, automaton))
     edge, gap = rb"[0-9a-z\x80-\xFF]", rb"[^0-9a-z\x80-\xFF]+"
     phrases = b"|".join(gap.join(p.encode().split()) for p in PHRASES)
     phrase = re.compile(b"(?<!%b)(?:%b)(?!%b)" % (edge, phrases, edge))
-    return starts, phrase, re.compile(rb"licen[sc]e|copyright|redistribution|permission is|cc by")
+    hints = b"|".join(sorted({Automaton.hint(t).encode() for _, _, t in scored}))
+    return starts, phrase, re.compile(b"(?<!%b)(?:%b)(?!%b)" % (edge, hints, edge))
 
 
 def scan(text: bytes) -> tuple:

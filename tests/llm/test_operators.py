@@ -110,6 +110,9 @@ def test_license_templates():
     assert scan("Copyright (c) 2020 Some Body. All rights reserved")[5] == "copyright,reserved"
     assert scan("Licensed under the Apache License, Version 2.0")[5] == "apache-2.0"
     assert scan("licensed under the apache licence version 2 0")[5] == ""
+    assert scan("A license for rates under 4.0 percent")[5:] == ("", 0.0)
+    assert scan("available under Creative Commons Attribution 4.0")[5:] == ("cc-by-4.0", 1.0)
+    assert scan("(CC-BY 4.0)")[5:] == ("cc-by,cc-by-4.0", 1.0)
     assert scan("überall rights reserved")[1] == 0 and scan("") == (0, 0, None, None, "", "", 0.0)
 
 
