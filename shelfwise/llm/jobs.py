@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    byte_bpe, license_scan, line_dedup, minhash_dedup, mixing, quality_classifier, quality_rules, sharding, surrogates,
-    vector_search,
+    byte_bpe, lexical_search, license_scan, line_dedup, minhash_dedup, mixing, piece_bpe, quality_classifier,
+    quality_rules, sharding, surrogates, vector_search, whitening,
 )
 from shelfwise.plans.storage import stager
 
@@ -79,6 +79,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the first four whitening components of the distinct vectors."""
+    vectors = vector_search.integer_vectors(read(spark, folder, "embeddings"))
+    whitened = whitening.whiten(vectors, stager(spark, "llm/whitening"), k=4)
+    return whitened.select(
+        "vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error",
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by its terms."""
+    return lexical_search.search(
+        read(spark, folder, "documents"), read(spark, folder, "benchmark"), stager(spark, "llm/search"), k=10
+    )
+
+
+def piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's count of SentencePiece ids, with digests of the ids and of the text they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_bpe.encode_documents(read(spark, folder, "documents").select("doc_id", "text"), model)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies (similarity 0.85 or more), of which the first is kept."""
     found = minhash_dedup.near_duplicates(read(spark, folder, "documents"), stager(spark, "llm/near"), similarity=0.85)
