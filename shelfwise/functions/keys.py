@@ -21,4 +21,4 @@ def trim_blanks(col: Column | str) -> Column:
 
 def normalize_key(col: Column | str) -> Column:
     """Trimmed key with one trailing ``.0`` removed."""
-    return F.regexp_replace(trim_blanks(col), r"\.0$", "")
+    return F.regexp_replace(trim_blanks(col), r"\.0\z", "")

@@ -24,7 +24,9 @@ from shelfwise.plans.storage import materialize, run_folder, stager
 from shelfwise.plans.writers import subfolder, write_and_read, write_branch_forms, write_table
 from shelfwise.sources import lookups
 from shelfwise.sources import sales as sales_src
+from shelfwise.sources.csv_exports import import_exports
 from shelfwise.sources.stock_report import STOCK_COLUMNS
+from shelfwise.sources.tables import read_table, table_path
 
 # --- reserves, shares and allocation -------------------------------------------------------
 
@@ -180,6 +182,18 @@ def replenishment_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select(*form_ops.FORM_COLUMNS)
 
 
+def forms_from_exports(spark: SparkSession, exports: str, base_dir: str) -> DataFrame:
+    """Every branch's order form from the CSV exports in ``exports``.
+
+    The exports are read once into typed tables in a run folder. Locations and
+    kept categories, which the chain doesn't export, come from ``base_dir``.
+    """
+    tables = import_exports(spark, exports, run_folder(spark, "imported_exports"))
+    for name in ("locations", "category_keep"):
+        write_table(read_table(spark, base_dir, name), table_path(tables, name))
+    return replenishment_forms(spark, tables)
+
+
 def form_line_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line numbers of each branch's form in listing order."""
     return form_ops.form_line_order(Plan(spark, base_dir).numbered)

@@ -43,6 +43,40 @@ FORM_DISPLAY_HEADERS = (
     ("available_qty", "ხელმისაწვდომი"),
 )
 
+# Headers of the chain's CSV exports and our names for their columns, per input table.
+EXPORT_HEADERS = {
+    "stock_lines": (
+        ("საწყობი", "warehouse"),
+        ("შიდა კოდი", "code"),
+        ("შტრიხკოდი", "sku"),
+        ("საქონელი", "product_name"),
+        ("კატეგორია", "category"),
+        ("ტიპი", "type"),
+        ("თვითღირებულება (Sum)", "cogs"),
+        ("რაოდენობა (Sum)", "quantity"),
+    ),
+    "reserve_lines": (
+        ("შტრხკოდი", "sku"),
+        ("შიდა კოდი", "code"),
+        ("ნაშთი სისტემაში", "system_balance"),
+        ("ნაშთი", "balance"),
+        ("ნაშთი გზაში", "in_transit"),
+        ("რეზერვი", "reserved"),
+    ),
+    "pack_sizes": (("შიდა კოდი", "code"), ("რაოდენობა ყუთში", "box_qty")),
+    "delisted_codes": (("შიდა კოდი", "code"),),
+    "evaluation_scores": (
+        ("code", "code"), ("ABC", "abc"), ("XYZ", "xyz"), ("DSI", "dsi"), ("doh", "doh"), ("margin", "margin"),
+    ),
+    "sale_records": (
+        ("line_id", "line_id"), ("date", "sale_date"), ("warehouse", "warehouse"), ("code", "code"), ("sku", "sku"),
+        ("quantity", "quantity"), ("cogs", "cogs"), ("loaded_at", "loaded_at"),
+    ),
+}
+
+# Columns of an export file in which headers are looked for.
+MAX_EXPORT_COLUMNS = 40
+
 # Size bounds checked on the configuration tables before they are broadcast.
 MAX_LOCATIONS = 10_000
 MAX_CATEGORIES = 100_000
