@@ -152,6 +152,26 @@ def branch_stock(rows: DataFrame) -> DataFrame:
     )
 
 
+def branch_stock_by_warehouse(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Branch stock per member warehouse, so that shop and store room stand apart.
+
+    Every identity of a branch gets a row for each member, with 0 where the
+    member doesn't hold it; over the members the rows add up to ``branch_stock``.
+    Each stock row meets its branch's few members before one aggregation.
+    """
+    members = loc.branch_members(locations).select("branch_id", F.col("warehouse").alias("_member"), "member_pos")
+    ident = rows.where(
+        F.col("sku").isNotNull() & F.col("product_name").isNotNull() & F.col("type").isNotNull()
+    )
+    here = (F.col("warehouse") == F.col("_member")) & ~F.col("is_central")
+    return ident.join(members, "branch_id").groupBy(
+        "branch_id", F.col("_member").alias("warehouse"), F.col("member_pos").cast("int").alias("member_pos"), *IDENTITY
+    ).agg(
+        F.sum(F.when(here, F.coalesce("quantity", F.lit(0.0))).otherwise(0.0)).alias("stock_qty"),
+        money(F.sum(F.when(here, F.coalesce("cogs", F.lit(0))).otherwise(0))).alias("stock_cost"),
+    )
+
+
 def warehouse_stock_summary(clean: DataFrame) -> DataFrame:
     """Lines, distinct codes, units and cost per warehouse of the clean stock."""
     return clean.groupBy("warehouse").agg(

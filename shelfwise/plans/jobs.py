@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import allocation as alloc_ops
+from shelfwise.operators import central_orders as order_ops
 from shelfwise.operators import form as form_ops
 from shelfwise.operators import requests as request_ops
 from shelfwise.operators import sales as sales_ops
@@ -19,6 +20,7 @@ from shelfwise.operators import stock as stock_ops
 from shelfwise.operators import summary as summary_ops
 from shelfwise.operators.priority import priority_classification as classify_scores
 from shelfwise.operators.priority import priority_threshold_sweep as sweep_scores
+from shelfwise.operators.scores import product_scores
 from shelfwise.plans.context import Plan
 from shelfwise.plans.storage import materialize, run_folder, stager
 from shelfwise.plans.writers import subfolder, write_and_read, write_branch_forms, write_table
@@ -123,6 +125,12 @@ def branch_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return Plan(spark, base_dir).branch_stock
 
 
+def branch_stock_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per branch, product identity and member warehouse."""
+    p = Plan(spark, base_dir)
+    return stock_ops.branch_stock_by_warehouse(p.stock_rows, p.locations)
+
+
 def warehouse_stock_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock lines, codes, units and cost per listed warehouse."""
     return stock_ops.warehouse_stock_summary(Plan(spark, base_dir).clean)
@@ -289,6 +297,28 @@ def branch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# --- central orders ---------------------------------------------------------------------------
+
+
+def central_shipping_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What central ships for each accepted request, first come, first served."""
+    p = Plan(spark, base_dir)
+    validated = request_ops.validate_requests(p.current_requests, p.availability)
+    return order_ops.shipping_list(validated, alloc_ops.central_quantities(p.audit), stager(spark, "shipping_list"))
+
+
+def central_purchase_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products the chain must buy to cover an average month of sales."""
+    p = Plan(spark, base_dir)
+    return order_ops.purchase_plan(p.listed_stock, p.avg_sales, alloc_ops.central_quantities(p.audit), p.boxes)
+
+
+def top_up_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that bring each branch's stock value up to its capacity."""
+    p = Plan(spark, base_dir)
+    return order_ops.top_up_orders(p.numbered, p.capacity_rule, stager(spark, "top_up_orders"))
+
+
 # --- priority ---------------------------------------------------------------------------------
 
 
@@ -297,6 +327,12 @@ def priority_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify_scores(Plan(spark, base_dir).scores)
 
 
+def product_scores_from_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ABC, XYZ and days of sales of every sold product, from sales and stock."""
+    p = Plan(spark, base_dir)
+    return product_scores(sales_src.ingest_sales(p.inputs.sale_records), p.report, stager(spark, "product_scores"))
+
+
 def priority_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products per priority under alternative limits."""
     return sweep_scores(Plan(spark, base_dir).scores)
