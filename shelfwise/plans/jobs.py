@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import allocation as alloc_ops
 from shelfwise.operators import central_orders as order_ops
 from shelfwise.operators import form as form_ops
+from shelfwise.operators import history as history_ops
 from shelfwise.operators import requests as request_ops
 from shelfwise.operators import sales as sales_ops
 from shelfwise.operators import stock as stock_ops
@@ -171,6 +172,20 @@ def peak_inventory_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary_ops.peak_inventory_value(p.inputs.stock_history, p.locations)
 
 
+def stock_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each warehouse's stock of a barcode has been lying there."""
+    i = Plan(spark, base_dir).inputs
+    history = stager(spark, "stock_age")(lookups.ingest_stock_history(i.stock_history))
+    return history_ops.stock_age(history, i.sale_records)
+
+
+def lost_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units each branch failed to sell because it had run out of a barcode."""
+    p = Plan(spark, base_dir)
+    history = stager(spark, "lost_sales")(lookups.ingest_stock_history(p.inputs.stock_history))
+    return history_ops.lost_sales(history, p.inputs.sale_records, p.locations)
+
+
 # --- the form --------------------------------------------------------------------------------
 
 
@@ -509,6 +524,20 @@ def demand_forecast_next_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return run(Plan(spark, base_dir).monthly)
 
 
+def new_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units each branch would sell of products it has never sold.
+
+    A tenth of the pairs is held out to measure the error by: those whose code
+    ends in the last digit of the branch's number in the order of ids.
+    """
+    from shelfwise.operators.factors import new_product_demand as run
+
+    p = Plan(spark, base_dir)
+    branches = sorted(r.branch_id for r in p.branches.collect())
+    held_out = lambda code, number: F.substring(code, -1, 1) == (number % 10).cast("string")
+    return run(p.monthly, branches, held_out, stager(spark, "new_product_demand"))
+
+
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast error per branch on the held-out last month of sales history."""
     from shelfwise.operators.learning import forecast_backtest as run
