@@ -485,6 +485,13 @@ def identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return run(p.report, p.inputs.sale_records, stage=stager(spark, "identity_groups"))
 
 
+def similar_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of product names that differ only slightly."""
+    from shelfwise.operators.similar_names import similar_names as run
+
+    return run(Plan(spark, base_dir).report, stager(spark, "similar_names"))
+
+
 def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct products sold per branch and month."""
     from shelfwise.operators.approx import approx_distinct_products as run
