@@ -581,11 +581,9 @@ def incremental_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current request table, merged from entries with one batch per entry day."""
+    """The current request table, with all entries merged into it."""
     from shelfwise.sources.request_table import RequestTable
 
-    p = Plan(spark, base_dir)
     table = RequestTable(spark, run_folder(spark, "requests"))
-    entries = p.inputs.order_requests.withColumn("_day", F.unix_date(F.to_date("entered_at")))
-    table.merge_batches(entries, "_day")
+    table.merge(Plan(spark, base_dir).inputs.order_requests)
     return table.current()

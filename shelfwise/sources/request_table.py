@@ -1,61 +1,32 @@
 """The current order-request table, maintained by merging batches of entries.
 
-Each merged batch is stored as its own folder of winning entries per cell,
-cleared cells included, so a later-arriving older entry can never bring a
-cleared cell back. Merging the same batch again rewrites the same folder, and
-the current table is the winning entry per cell over all folders -- an
-aggregation that does not depend on the order batches arrive in.
+The table keeps the winning entry of each cell, cleared cells included, so an
+older entry that arrives later can never bring a cleared cell back. A merge is
+the winner over the table and the batch: the order of batches doesn't matter,
+and merging one again changes nothing. Each merge publishes a whole new version
+of the table, which has at most a row for each product on each branch's form.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.plans.publishing import PublishedTable
 from shelfwise.sources.requests import REQUEST_COLUMNS, latest_entries, request_entries
 
 
 class RequestTable:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _batch_path(self, batch_id: str) -> str:
-        return os.path.join(self.root, "entries", f"batch={batch_id}")
+        self.published = PublishedTable(spark, root)
 
-    def merge(self, batch_id: str, order_requests: DataFrame) -> None:
-        """Merge one batch of request entries; re-merging a batch is harmless."""
+    def merge(self, order_requests: DataFrame) -> None:
+        """Merge a batch of request entries, of any size."""
         winners = latest_entries(request_entries(order_requests))
-        winners.write.mode("overwrite").parquet(self._batch_path(batch_id))
-
-    def merge_batches(self, order_requests: DataFrame, batch: str) -> None:
-        """Merge many batches in one pass: each value of column ``batch`` is one batch.
-
-        Winners are found per batch and cell in one aggregation and written with
-        dynamic partition overwrite, so only the folders of the batches present
-        are replaced and re-merging them is harmless. A batch's winners are at
-        most one row per cell, so one writer per batch folder stays bounded.
-        """
-        entries = request_entries(order_requests)
-        winners = entries.groupBy(batch, "branch_id", "code").agg(
-            F.max(F.struct("entered_at", "request_id", "requested_qty")).alias("_w")
-        ).select(
-            F.col(batch).cast("string").alias("batch"), "branch_id", "code",
-            F.col("_w.request_id").alias("request_id"),
-            F.col("_w.requested_qty").alias("requested_qty"),
-            F.col("_w.entered_at").alias("entered_at"),
-        )
-        (
-            winners.repartition("batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(os.path.join(self.root, "entries"))
-        )
+        if self.published.version() is not None:
+            winners = latest_entries(self.published.read().unionByName(winners))
+        self.published.publish(winners)
 
     def current(self) -> DataFrame:
         """Present requests: winning entry per (branch_id, code) unless cleared."""
-        entries = self.spark.read.parquet(os.path.join(self.root, "entries")).drop("batch")
-        return latest_entries(entries).where(F.col("requested_qty").isNotNull()).select(*REQUEST_COLUMNS)
+        return self.published.read().where(F.col("requested_qty").isNotNull()).select(*REQUEST_COLUMNS)

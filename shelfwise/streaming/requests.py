@@ -1,9 +1,8 @@
 """Order requests as a stream: the current request table and an entry check log.
 
-Entries can arrive out of ``entered_at`` order and twice. The current table
-keeps, per micro-batch, the winning entry of each cell (cleared cells
-included) in a batch folder; the winner over all folders is order-independent
-(see ``RequestTable``). The check log validates each entry against the forms,
+Entries can arrive out of ``entered_at`` order and twice. Each micro-batch is
+merged into the current table, which readers see in whole versions (see
+``RequestTable``). The check log validates each entry against the forms,
 which stay fixed during the run and are written once before the stream
 starts, so micro-batches never recompute them.
 """
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import trim_blanks
 from shelfwise.operators.requests import request_status
+from shelfwise.plans.publishing import PublishedTable
 from shelfwise.sources.request_table import RequestTable
 from shelfwise.sources.tables import SCHEMAS
 
@@ -34,7 +34,7 @@ def run_latest_requests_stream(spark: SparkSession, source_dir: str, out_root: s
     table = RequestTable(spark, os.path.join(out_root, "table"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), batch)
+        table.merge(batch)
 
     q = (
         request_stream(spark, source_dir, files_per_batch)
@@ -54,10 +54,9 @@ def run_request_validation_stream(
 
     ``availability``: ``branch_id, code, available_qty`` per form code.
     """
-    avail_path = os.path.join(out_root, "availability")
-    # A restart goes on with the forms that the first start has written.
-    availability.select("branch_id", "code", "available_qty").write.mode("ignore").parquet(avail_path)
-    avail = spark.read.parquet(avail_path).withColumn("_on_form", F.lit(True))
+    # A restart goes on with the forms of the first start that wrote them completely.
+    forms = PublishedTable(spark, os.path.join(out_root, "availability"))
+    avail = forms.publish_once(availability.select("branch_id", "code", "available_qty")).withColumn("_on_form", F.lit(True))
     entries = (
         request_stream(spark, source_dir, files_per_batch)
         .withColumn("code", trim_blanks("code"))

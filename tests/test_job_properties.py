@@ -78,17 +78,17 @@ def test_upsert_is_order_independent_and_idempotent(spark, sf001):
     batches = [reqs.where(F.pmod(F.col("request_id"), F.lit(3)) == i) for i in range(3)]
     t1 = RequestTable(spark, tempfile.mkdtemp(prefix="req-a-"))
     for i in (2, 0, 1):
-        t1.merge(str(i), batches[i])
-    t1.merge("0", batches[0])
+        t1.merge(batches[i])
+    t1.merge(batches[0])
     assert spark_rows(t1.current()) == spark_rows(jobs.upsert_requests(spark, sf001))
 
 
-def test_merging_batches_in_one_pass_equals_one_by_one(spark, sf001):
+def test_merging_all_entries_at_once_equals_one_by_one(spark, sf001):
     reqs = read_table(spark, sf001, "order_requests").withColumn("_b", F.pmod(F.col("request_id"), F.lit(4)))
     table = RequestTable(spark, tempfile.mkdtemp(prefix="req-b-"))
-    table.merge_batches(reqs, "_b")
+    table.merge(reqs.drop("_b"))
     before = spark_rows(table.current())
-    table.merge_batches(reqs.where(F.col("_b") == 1), "_b")
+    table.merge(reqs.where(F.col("_b") == 1).drop("_b"))
     assert spark_rows(table.current()) == before
     assert before == spark_rows(current_requests(reqs.drop("_b")))
 
