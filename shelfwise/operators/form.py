@@ -122,6 +122,21 @@ def replenishment_form(detail: DataFrame) -> DataFrame:
     return detail.select(*FORM_COLUMNS)
 
 
+def form_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines whose demand, recommendation or availability differs between two versions of the forms.
+
+    Null equals null and differs from any number. Lines that only one version has are left out.
+    """
+    key, values = ["branch_id", *IDENTITY], ["avg_sales", "recommended_qty", "available_qty"]
+    version = lambda lines, name: lines.select(*key, *[F.col(c).alias(f"{c}_{name}") for c in values])
+    changed = F.lit(False)
+    for c in values:
+        changed = changed | ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    return version(before, "before").join(version(after, "after"), key).where(changed).select(
+        *key, *[f"{c}_{name}" for c in values for name in ("before", "after")]
+    )
+
+
 def line_order_key():
     """Sort key of form lines: priority A-D, explicit before fallback, then identity."""
     return [F.col("priority"), F.col("is_fallback"), *[F.col(c) for c in IDENTITY]]

@@ -114,6 +114,17 @@ def branch_labels(locations: DataFrame) -> DataFrame:
     )
 
 
+def with_updated_stock(summary: DataFrame, updated_qty: F.Column) -> DataFrame:
+    """Summary rows for new ``updated_qty``, with the value and the top-ups that follow from it."""
+    pv = projected_value(F.col("stock_cost"), F.col("stock_qty"), updated_qty)
+    return summary.withColumns({
+        "updated_qty": updated_qty,
+        "projected_value": pv,
+        "min_top_up": F.col("min_value").cast("double") - pv,
+        "max_top_up": F.col("max_value").cast("double") - pv,
+    })
+
+
 def branch_summary(
     labels: DataFrame, line_counts: DataFrame, totals: DataFrame, band: DataFrame
 ) -> DataFrame:
@@ -121,15 +132,12 @@ def branch_summary(
     j = (
         labels.join(line_counts, "branch_id", "full")
         .join(totals, "branch_id", "full")
-        .join(band.drop("projected_value"), "branch_id", "left")
+        .join(band.select("branch_id", "min_value", "max_value"), "branch_id", "left")
     )
-    pv = projected_value(F.col("stock_cost"), F.col("stock_qty"), F.col("updated_qty"))
-    return j.select(
+    return with_updated_stock(j, F.col("updated_qty")).select(
         "branch_id", "title", "file_name", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        "stock_qty", "stock_cost", "updated_qty", pv.alias("projected_value"),
-        "min_value", "max_value",
-        (F.col("min_value").cast("double") - pv).alias("min_top_up"),
-        (F.col("max_value").cast("double") - pv).alias("max_top_up"),
+        "stock_qty", "stock_cost", "updated_qty", "projected_value",
+        "min_value", "max_value", "min_top_up", "max_top_up",
     )
 
 

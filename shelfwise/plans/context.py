@@ -28,9 +28,13 @@ from shelfwise.sources.tables import Inputs
 
 
 class Plan:
-    def __init__(self, spark: SparkSession, base_dir: str, limits: PriorityLimits = PriorityLimits()):
+    """``sales_before``: plan with the sales lines that arrived before this time only (a timestamp with its zone)."""
+
+    def __init__(
+        self, spark: SparkSession, base_dir: str, limits: PriorityLimits = PriorityLimits(), sales_before: str | None = None
+    ):
         self.spark = spark
-        self.inputs = Inputs(spark, base_dir)
+        self.inputs = Inputs(spark, base_dir, sales_before)
         self.limits = limits
 
     # configuration -------------------------------------------------------------
@@ -176,6 +180,21 @@ class Plan:
     def capacity_band(self) -> DataFrame:
         return summary.capacity_band(self.capacity_rule, self.projected)
 
+    def summary(self, totals: DataFrame) -> DataFrame:
+        """The branch summaries for the given ``branch_totals``."""
+        return summary.branch_summary(
+            summary.branch_labels(self.locations),
+            form.form_line_count(self.detail, self.branches),
+            totals,
+            summary.capacity_band(self.capacity_rule, summary.projected_stock_value(totals)),
+        )
+
+    @cached_property
+    def summary_before_requests(self) -> DataFrame:
+        """The branch summaries as if nobody had requested anything."""
+        lines = self.detail.withColumn("updated_qty", F.col("stock_qty"))
+        return self.summary(summary.branch_totals(lines, self.locations))
+
     @cached_property
     def needs(self) -> DataFrame:
         """Per branch and code: unmet monthly demand and the branch's share weight."""

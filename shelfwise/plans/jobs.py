@@ -304,12 +304,7 @@ def branch_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def branch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row per branch."""
     p = Plan(spark, base_dir)
-    return summary_ops.branch_summary(
-        summary_ops.branch_labels(p.locations),
-        form_ops.form_line_count(p.detail, p.branches),
-        p.totals,
-        p.capacity_band,
-    )
+    return p.summary(p.totals)
 
 
 # --- central orders ---------------------------------------------------------------------------

@@ -11,6 +11,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise import settings
@@ -86,9 +87,10 @@ class Inputs:
     broadcasts them and derives per-branch tables from them.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, sales_before: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.sales_before = sales_before
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -103,7 +105,10 @@ class Inputs:
 
     @cached_property
     def sale_records(self) -> DataFrame:
-        return self._read("sale_records")
+        sales = self._read("sale_records")
+        if self.sales_before is None:
+            return sales
+        return sales.where(F.col("loaded_at") < F.to_timestamp(F.lit(self.sales_before)))
 
     @cached_property
     def stock_lines(self) -> DataFrame:
