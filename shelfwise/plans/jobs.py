@@ -323,6 +323,14 @@ def central_purchase_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_ops.purchase_plan(p.listed_stock, p.avg_sales, alloc_ops.central_quantities(p.audit), p.boxes)
 
 
+def stock_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each branch runs out of each product within a year if the chain buys nothing new."""
+    from shelfwise.operators.outlook import stock_outlook as run
+
+    p = Plan(spark, base_dir)
+    return run(p.detail, p.branch_share, alloc_ops.central_quantities(p.audit))
+
+
 def top_up_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders that bring each branch's stock value up to its capacity."""
     p = Plan(spark, base_dir)

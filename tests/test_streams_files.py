@@ -7,7 +7,7 @@ import uuid
 from shelfwise.plans.storage import run_folder
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming import requests as req
-from shelfwise.streaming import sales
+from shelfwise.streaming import sales, summary
 
 
 def sale_lines():
@@ -46,3 +46,28 @@ def test_request_checks_resume(spark):
         spark.createDataFrame(rows, SCHEMAS["order_requests"]).coalesce(1).write.mode("append").parquet(source)
         req.run_request_validation_stream(spark, source, forms, out)
     assert sorted(r.request_id for r in req.request_check_log(spark, out).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_summaries_follow_the_latest_entries_in_any_order(spark):
+    day = lambda d: dt.datetime(2026, 1, d)
+    entries = [
+        (1, "b1", "c1", 4.0, day(1)), (2, "b1", "c1 ", 2.0, day(2)),  # smaller entry wins
+        (3, "b1", "c2", 5.0, day(1)), (4, "b1", "c2", None, day(2)),  # cleared
+        (5, "b1", "c3", 3.0, day(1)), (6, "b1", "c3", 99.0, day(2)),  # refused
+        (7, "b2", "c1", 1.0, day(2)), (7, "b2", "c1", 1.0, day(2)), (8, "b2", "c1", 4.0, day(1)),  # twice, and an older one
+        (9, "b2", "none", 4.0, day(1)),
+    ]
+    forms = spark.createDataFrame([(b, c, 10.0) for b in ("b1", "b2") for c in ("c1", "c2", "c3")], "branch_id string, code string, available_qty double")
+    start = spark.createDataFrame(
+        [(b, 10.0, 20, 10.0, 20.0, 50, 65, 30.0, 45.0) for b in ("b1", "b2", "b3")],
+        "branch_id string, stock_qty double, stock_cost int, updated_qty double, projected_value double, min_value int, max_value int, min_top_up double, max_top_up double",
+    )
+    for parts in ([entries], [[e] for e in entries[::-1]], [entries[1::2], entries[::2]]):
+        root = run_folder(spark, f"test-{uuid.uuid4().hex}")
+        source, out = os.path.join(root, "in"), os.path.join(root, "out")
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, SCHEMAS["order_requests"]).coalesce(1).write.mode("append").parquet(source)
+            if i % 5 == 0 or i == len(parts) - 1:  # each start but the first is a restart
+                summary.run_branch_summary_stream(spark, source, forms, start, out)
+        found = {r.branch_id: (r.updated_qty, r.projected_value, r.max_top_up) for r in summary.current_summaries(spark, out).collect()}
+        assert found == {"b1": (12.0, 24.0, 41.0), "b2": (11.0, 22.0, 43.0), "b3": (10.0, 20.0, 45.0)}
