@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolder(RuntimeError):
@@ -46,6 +46,34 @@ def materialize(spark: SparkSession, df, name: str):
     return spark.read.parquet(path)
 
 
-def stager(spark: SparkSession, name: str):
+class Stager:
+    """Writes the tables in between of one job, ``DataFrame -> DataFrame``, and removes them at its end."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self._written: list[str] = []
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        path = run_folder(self.spark, self.name)
+        df.write.parquet(path)
+        self._written.append(path)
+        return self.spark.read.parquet(path)
+
+    def last(self, df: DataFrame) -> DataFrame:
+        """Write the job's result, remove every table that this object wrote before, and return the result."""
+        before, self._written = self._written, []
+        result = self(df)
+        for path in before:
+            remove(self.spark, path)
+        return result
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stager(spark: SparkSession, name: str) -> Stager:
     """A ``DataFrame -> DataFrame`` that materialises under ``name``."""
-    return lambda df: materialize(spark, df, name)
+    return Stager(spark, name)
