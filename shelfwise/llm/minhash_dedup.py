@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.linking import Stage, link_groups
+from shelfwise.llm.linking import Stage, link_groups, meet_in_blocks
 
 KEPT = 128
 KEYS = 8
 COMMON = 100
-BLOCK = 256
+LONG_LIST, KEPT_LONG = 32, 512
 SHINGLES_AT_ONCE = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio as a 64-bit fraction
-MARGIN = 0.12  # nearly four standard errors of a sketch's estimate
+MARGIN = 0.12  # nearly four standard errors of the estimate from ``KEPT`` hashes
 
 
 def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
@@ -111,10 +111,11 @@ def overlap(a: str, b: str, n_a: str, n_b: str) -> Column:
     return common / (F.col(n_a) + F.col(n_b) - common)
 
 
-def estimates(sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For all pairs of sketches, the estimated similarity of their sets, and whether it is exact.
+def estimates(sketches: list[np.ndarray], n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all pairs of sketches, the estimated similarity of their sets, and how far it may be too low.
 
     Up to the smaller of two sketches' largest hashes both are complete, and so is their union.
+    ``n`` are the sizes of the whole sets; a set that is no larger than its sketch is known whole.
     """
     sizes = np.array([len(s) for s in sketches])
     _, column, times = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
@@ -122,10 +123,12 @@ def estimates(sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     has = np.zeros((len(sketches), int((times > 1).sum())), np.float32)
     has[np.repeat(np.arange(len(sketches)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]] = 1
     common = (has @ has.T).astype(float)
-    whole = sizes < KEPT
-    last = np.where(whole, np.iinfo(np.int64).max, [s[-1] for s in sketches])
+    whole = sizes >= n
+    last = np.where(whole, np.iinfo(np.int64).max, np.array([s[-1] for s in sketches], np.int64))
     within = np.stack([np.searchsorted(s, last, "right") for s in sketches])
-    return common / (within + within.T - common), whole[:, None] & whole
+    least = np.minimum(sizes[:, None], sizes)
+    margin = np.where(whole[:, None] & whole, 2 / least, MARGIN * np.sqrt(KEPT / np.minimum(least, KEPT_LONG)))
+    return common / (within + within.T - common), margin
 
 
 def similar_pairs(rows: pa.Table, similarity: float) -> pa.RecordBatch:
@@ -134,9 +137,9 @@ def similar_pairs(rows: pa.Table, similarity: float) -> pa.RecordBatch:
     A pair that shares several lists comes from the one of least key only.
     """
     ids, n, part, key, low, high, own = (rows.column(c).to_numpy() for c in ("id", "n", "part", "key", "low", "high", "own"))
-    found, exact = estimates([s.values.to_numpy() for s in rows.column("sketch")])
+    found, margin = estimates([s.values.to_numpy() for s in rows.column("sketch")], n)
     differ = lambda values: values[:, None] != values
-    ok = found >= np.where(exact, similarity, similarity - MARGIN)
+    ok = found >= similarity - margin
     ok &= np.minimum(n[:, None], n) >= similarity * np.maximum(n[:, None], n)
     ok &= differ(part) & ~differ(key) & ~differ(low) & ~differ(high) & (differ(own) | (low == high))
     a, b = np.nonzero(np.triu(ok, 1))
@@ -152,40 +155,13 @@ def similar_pairs(rows: pa.Table, similarity: float) -> pa.RecordBatch:
 def candidates(rows: DataFrame, similarity: float) -> DataFrame:
     """The likely links ``a, b`` between the parts of each list.
 
-    A long list is cut into blocks of about ``BLOCK`` rows, and each two blocks meet in a group of
-    their own, so no task gets a whole list. Blocks of the list's main part do not meet each other.
+    Half a hash is enough to compare two documents. Long lists get longer sketches, which hold most sets
+    whole: there, many documents may be almost similar enough, and each of their pairs would need its full sets.
     """
-    short = F.col("total") <= BLOCK
-    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1))
-    outer = F.when(short, 1).otherwise(blocks(F.col("total") - F.col("most")))
-    hashed = F.xxhash64("id")
-    placed = (
-        rows.withColumn("outer", outer).withColumn("inner", blocks(F.col("most")))
-        .withColumn("outside", short | (F.col("part") != F.col("main")))
-        .withColumn("own", F.when(F.col("outside"), F.pmod(hashed, "outer")).otherwise(F.col("outer") + F.pmod(hashed, "inner")))
-        .withColumn("met", F.when(short, 1).when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("met") - 1)))
-        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-        .select("key", "low", "high", "own", "id", "part", "n", "keys", "sketch")
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            new = pa.Table.from_batches([batch])
-            held = (pa.concat_tables([held, new]) if held else new).combine_chunks()
-            group = np.stack([held.column(c).to_numpy() for c in ("key", "low", "high")])
-            start = 0
-            for end in np.nonzero((group[:, 1:] != group[:, :-1]).any(axis=0))[0] + 1:
-                if end - start >= BLOCK:
-                    yield similar_pairs(held.slice(start, end - start), similarity)
-                    start = end
-            held = held.slice(start)
-        if held:
-            yield similar_pairs(held, similarity)
-
-    grouped = placed.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return grouped.mapInArrow(run, "a long, b long")
+    kept = F.when(F.col("total") > LONG_LIST, KEPT_LONG).otherwise(KEPT)
+    halves = F.transform(F.slice("shingles", F.lit(1), kept), lambda h: F.shiftright(h, 32).cast("int"))
+    rows = rows.withColumns({"sketch": halves, "n": F.size("shingles").cast("long")})
+    return meet_in_blocks(rows, ["n", "keys", "sketch"], lambda group: similar_pairs(group, similarity))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -212,10 +188,11 @@ def near_duplicates(docs: DataFrame, stage: Stage, similarity: float = 0.8, size
     listed = lists.select(F.col("id").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(listed, "doc_id", "left_semi")
     sets = stage(map_shingles(texts, size, {"shingles": ("array<long>", lambda shingles: shingles)}))
-    compare = lambda rows: candidates(rows.join(keys.select("id", "keys"), "id").join(sketches, "id"), similarity)
-    found = link_groups(lists, compare, lambda pairs: confirmed(pairs, sets, similarity), stage)
+    confirm = lambda pairs: confirmed(pairs, sets, similarity)
+    compare = lambda rows: confirm(candidates(rows.join(keys.select("id", "keys"), "id").join(sets, "id"), similarity).distinct())
+    found = link_groups(lists, compare, confirm, stage)
     named = classes.join(found, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
-    return (
+    return stage.last(
         base.select("doc_id", *same).join(named, same, "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
