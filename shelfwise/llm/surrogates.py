@@ -1,10 +1,12 @@
 """Replace personal data by surrogates of the same kind and format.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, card numbers,
-access tokens, passwords and names after a title. A surrogate follows from a key, so the
-same entity gets the same surrogate in every document, and it keeps the
+access tokens, passwords and names. A name is found after a title or by a common
+given name before it; where its parts stand again in the same document, they are
+replaced there too, even if the word can mean something else. A given name alone, in a
+document that never has the full name, stays. A surrogate follows from a key, so the same entity gets the same surrogate in every document, and it keeps the
 original's shape: digits stay digits, letters keep case and script, a given name
-keeps the gender of its title, and separators stay in place. Each part of a name
+keeps its gender (by title, else by the name), and separators stay in place. Each part of a name
 has its own surrogate, so "Mr John Smith" and "Mr Smith" stay one family; a
 single name after a title counts as a family name.
 
@@ -13,14 +15,15 @@ the corpus. All but the first then draw again until none collide. Names, tokens
 and addresses get longer with the draws, so there are always enough. Initials
 may collide.
 
-Null and empty texts come back as they are. Rows with a null doc_id get first
-draws. Columns of the input named like an added column are replaced.
+Null and empty texts come back as they are, and an empty table gives an empty one.
+Rows with a null doc_id get first draws; repeated rows get the same text each. Columns of the input named like an added column are replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,10 +35,26 @@ from shelfwise.llm.linking import Stage
 
 FEMALE, MALE = "f", "m"
 TITLES = {
-    "Mrs": FEMALE, "Ms": FEMALE, "Frau": FEMALE, "Mme": FEMALE, "Sra": FEMALE, "Señora": FEMALE, "Г-жа": FEMALE,
-    "Mr": MALE, "Herr": MALE, "Monsieur": MALE, "Sr": MALE, "Señor": MALE, "Г-н": MALE,
+    **dict.fromkeys("Mrs Ms Miss Madam Frau Mme Madame Mlle Mademoiselle Sra Srta Señora Señorita Г-жа Госпожа".split(), FEMALE),
+    **dict.fromkeys("Mr Mister Sir Herr Herrn Monsieur Sr Señor Г-н Господин".split(), MALE),
+    **dict.fromkeys("Mx Dr Doctor Prof Professor Professorin Docteur Professeur Доктор Профессор".split()),
 }
-#: Given names by script and gender.
+#: Common given names that are hardly ever other words.
+COMMON = {
+    **dict.fromkeys(
+        "Alice Amanda Amelia Andrea Angela Anna Anne Barbara Beatriz Birgit Carmen Caroline Catherine Charlotte Christina "
+        "Claudia Deborah Elena Elizabeth Emily Emma Eva Fatima Fiona Hannah Heike Helen Ines Ingrid Isabel Jane Jennifer Jessica "
+        "Julia Karen Katharina Laura Linda Lisa Lucia Margaret Maria Marie Martina Mary Michelle Monika Nancy Nicole Olivia "
+        "Patricia Petra Rachel Rebecca Sabine Sandra Sarah Sophie Stefanie Susan Susanne Teresa Ursula Анна Елена Ирина Мария "
+        "Наталья Ольга Светлана Татьяна".split(), FEMALE),
+    **dict.fromkeys(
+        "Alexander Andreas Andrew Antonio Benjamin Brian Carlos Charles Christian Christopher Daniel David Diego Donald Edward "
+        "Eric Fernando Francisco François George Hans Heinz Henry Jacques James Javier Jean John Jorge Joseph José Juan Jürgen "
+        "Kenneth Kevin Klaus Luis Manuel Markus Martin Matthew Michael Miguel Mohammed Nicholas Patrick Paul Pedro Peter Philippe "
+        "Pierre Richard Robert Ronald Stefan Stephen Steven Thomas Timothy William Wolfgang Александр Андрей Дмитрий Иван "
+        "Михаил Николай Сергей".split(), MALE),
+}
+#: Given names to draw from, by script and gender.
 GIVEN = {
     ("latin", FEMALE): "Alma Berta Carla Diana Elena Flora Greta Helena Irma Julia Klara Lena Marta Nora Olga Paula".split(),
     ("latin", MALE): "Anton Bruno Carlo David Emil Felix Georg Hugo Ivo Jonas Karl Leon Marco Nils Oskar Paul".split(),
@@ -48,6 +67,7 @@ UPPER = "".join(c for c in map(chr, [*range(0x530), *range(0x1E00, 0x2000)]) if
 PARTICLES = "van|von|vom|zu|zur|der|den|dem|de|del|della|di|da|dos|du|la|le|las|los|el|al|bin|ben|ibn|ter|ten|af"
 _title = rf"\b(?:{'|'.join(TITLES)})\b\.?"
 _name = rf"(?!{_title})(?:[{UPPER}]\.|[{UPPER}][^\W\d_]*(?:['’][{UPPER}][^\W\d_]*|-[^\W\d_]+)*)"
+_names = rf"(?:(?:{PARTICLES}) )*{_name}"
 
 #: Where two overlap, the kind listed first wins.
 PATTERNS = {
@@ -57,24 +77,47 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)",
-    "name": rf"{_title} (?P<value>(?:(?:{PARTICLES}) )*{_name}(?: (?:(?:{PARTICLES}) )*{_name})*)",
+    "name": rf"(?:{_title} )+(?P<value>{_names}(?: {_names})*)",
+    "untitled": rf"(?<!\w)(?:{'|'.join(COMMON)})(?:-{_name})?(?: {_names}){{1,3}}",
 }
 #: A text without these characters or words cannot hold the kind.
-HINTS = {"token": r"(?i)token|secret|passw|passphrase|pwd|api[ _-]?key", "email": "@", "ip": r"\d\.\d", "card": r"\d[\d -]{11}", "phone": r"\d[ .-]\d|\+\d", "name": "|".join(TITLES)}
-COMPILED = {k: (re.compile(HINTS[k]).search, re.compile(p).finditer) for k, p in PATTERNS.items()}
+HINTS = {"email": "@", "ip": r"\d\.\d", "card": r"\d[\d -]{11}", "phone": r"\d[ .-]\d|\+\d"}
+SECRETS = ("token", "secret", "passw", "passphrase", "pwd", "api")
+COMPILED = {k: re.compile(p).finditer for k, p in PATTERNS.items()}
+_hints = {k: re.compile(h).search for k, h in HINTS.items()}
 _name_part = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*").finditer
+_capitalised = re.compile(rf"(?<!\w)[{UPPER}][^\W\d_]*(?:['’][{UPPER}][^\W\d_]*)*")
+_openers = {"name": {t.partition("-")[0] for t in TITLES}, "untitled": COMMON.keys()}
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of each entity, in order."""
     found: list[tuple[int, int, str]] = []
-    for kind, (hint, places) in COMPILED.items():
-        if text and hint(text):
+    if not text:
+        return found
+
+    def add(start: int, end: int, kind: str) -> None:
+        at = bisect(found, (start,))
+        if (at == len(found) or end <= found[at][0]) and (at == 0 or found[at - 1][1] <= start):
+            found.insert(at, (start, end, kind))
+
+    lower, capitalised = text.lower(), set(_capitalised.findall(text))
+    possible = {k for k, hint in _hints.items() if hint(text)} | {k for k, words in _openers.items() if not capitalised.isdisjoint(words)}
+    if any(word in lower for word in SECRETS):
+        possible.add("token")
+    for kind, places in COMPILED.items():
+        if kind in possible:
             for m in places(text):
-                start, end = m.span("value") if "value" in m.re.groupindex else m.span()
-                if all(end <= s or start >= e for s, e, _ in found):
-                    found.append((start, end, kind))
-    return sorted(found)
+                add(*(m.span("value") if "value" in m.re.groupindex else m.span()), "name" if kind == "untitled" else kind)
+    known = {
+        text[s:e].casefold(): kind for place in found if place[2] == "name"
+        for s, e, kind in parts(text, *place) if kind != "initial" and e - s > 1
+    }
+    if known:
+        for m in _capitalised.finditer(text):
+            if m[0].casefold() in known:
+                add(*m.span(), known[m[0].casefold()])
+    return found
 
 
 def parts(text: str, start: int, end: int, kind: str) -> list[tuple[int, int, str]]:
@@ -82,8 +125,10 @@ def parts(text: str, start: int, end: int, kind: str) -> list[tuple[int, int, st
     if kind != "name":
         return [(start, end, kind)]
     family = text.rfind(" ", start, end)
-    title = re.search(r"([^\s.]+)\.? $", text[max(0, start - 12) : start])
-    gender = TITLES.get(title[1], MALE) if title else MALE
+    titles = re.findall(r"[^\s.]+", text[max(0, start - 30) : start])[-3:]
+    first = re.match(r"[^\W\d_]+", text[start:end])
+    gender = next((TITLES[t] for t in reversed(titles) if TITLES.get(t)), None) or COMMON.get(first and first[0])
+    gender = gender or (FEMALE if first and first[0][-1] in "aа" else MALE)
     return [
         (m.start(), m.end(), "initial" if text[m.end() : m.end() + 1] == "." and m.end() - m.start() == 1 and m.end() < end
          else "family" if m.start() > family or family < 0 else gender)

@@ -206,6 +206,30 @@ def test_names_are_replaced_whole_and_agree(spark):
     assert not re.search("Smith|John|Ronald|Anna|Weber|Klein", rows[0].text + rows[1].text)
 
 
+def test_names_are_found_by_any_title_or_none_and_in_later_mentions(spark):
+    # The people are made up for this test.
+    texts = [
+        "Dr John Smith met Miss Jane Roe and Prof. Ada Muster.", "Smith waited. Mr Smith came. SMITH left, said Roe.",
+        "Anna Weber wrote to Herr Prof. Dr. Lee. Later Anna saw Weber and Lee.", "The Dr. said: plain words, Paris and Rome",
+    ]
+    repeated = table(spark, texts).union(table(spark, texts[:1]))
+    found = {(r.doc_id, r.text) for r in surrogates.replace_personal_data(repeated, b"key", stager(spark, "test")).collect()}
+    rows = dict(found)
+    assert len(found) == 4 and rows[3] == texts[3]
+    m = re.fullmatch(r"Dr (\w+) (\w+) met Miss (\w+) (\w+) and Prof\. (\w+) (\w+)\.", rows[0])
+    assert m[1] in surrogates.GIVEN["latin", "m"] and {m[3], m[5]} <= set(surrogates.GIVEN["latin", "f"])
+    assert rows[1] == f"{m[2]} waited. Mr {m[2]} came. {m[2].upper()} left, said Roe."  # Roe has no title or given name here
+    n = re.fullmatch(r"(\w+) (\w+) wrote to Herr Prof\. Dr\. (\w+)\. Later (\w+) saw (\w+) and (\w+)\.", rows[2])
+    assert n.group(1, 2, 3) == n.group(4, 5, 6) and not re.search("Anna|Weber|Lee", rows[2])
+    assert surrogates.replace_personal_data(repeated.limit(0), b"key", stager(spark, "test")).count() == 0
+
+
+def test_entities_of_a_very_long_text():
+    # The people and addresses are made up for this test.
+    text = " ".join(f"Mr Smith{'abcdefgh'[i % 8]} mail a{i}@mail.test" for i in range(20_000))
+    assert len(surrogates.entities(text)) == 40_000
+
+
 def test_many_single_names_get_distinct_surrogates(spark):
     # The people are made up for this test.
     names = [*"ABCDEFGHIJKLMNOPQRSTUVWXYZ", *(f"{a}{b}son" for a in "BDFGHKLMNP" for b in "aeiouyäö")]
