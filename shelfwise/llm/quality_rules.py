@@ -5,8 +5,9 @@ rule beside the measurements the rules look at, so another policy (a choice of
 rules) or an ablation is a bitwise operation on the ledger and never reads the
 texts again.
 
-A null or empty text has no words and fails ``few_words``. Columns of the
-input named like an added column are replaced.
+A null or empty text has no words and fails ``few_words``. Repeated rows get equal
+ledger rows, and an empty table an empty ledger. Columns of the input named like an
+added column are replaced.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ RULES: dict[str, str] = {
     "symbols": "2 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "capitals": "2 * n_capitals > word_chars",
-    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
+    "word_length": "word_chars < 2 * n_words or word_chars - n_unspaced > 20 * n_words",
 }
 
 #: The rules each policy version applies.
@@ -34,7 +35,10 @@ POLICIES: dict[int, tuple[str, ...]] = {
     2: tuple(RULES),
 }
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_unspaced"]
+
+#: Scripts that put no blanks between words, so that a run of them is no long word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def policy_mask(version: int) -> int:
@@ -85,6 +89,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
             "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         },
+        {"n_unspaced": F.when(F.expr("word_chars > 20 * n_words"), _count(UNSPACED)).otherwise(F.lit(0).cast("long"))},
         *_repeat_words(),
         {"failed": sum((F.expr(f"if({test}, {1 << i}L, 0L)") for i, test in enumerate(RULES.values())), F.lit(0).cast("long"))},
     ]
