@@ -9,7 +9,8 @@ Queries and vectors are dealt into blocks, each pair of blocks is one bounded
 task that returns its k best per query, and the last step ranks those. So every
 query meets every vector, but no pairs are written out.
 
-Vectors that are null or hold null or non-finite components take no part. A
+Vectors that are null or hold null or non-finite components take no part, nor do
+rows with a null id. Rows that share an id count as one, with the smallest vector. A
 query only meets vectors of its own length. An empty table gives an empty result.
 """
 
@@ -39,6 +40,16 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids in order, their vectors, and where these stand in ``rows``."""
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["v"])
+    order = np.argsort(ids, kind="stable")
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.unique(ids[order], return_index=True)[1]]
+    return ids[order], vectors[order], order
+
+
 def bounds(queries: np.ndarray, cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and highest score that each query and cell vector can have."""
     low = cells.astype(np.float64) * width
@@ -70,6 +81,7 @@ def top_k(table: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``vec_id`` and the integer vector ``v``.
     """
+    table, queries = table.where("vec_id is not null"), queries.where("vec_id is not null")
     counted = table.agg(F.count("*"), F.max(F.expr("greatest(array_max(v), -array_min(v))"))).first()
     blocks = max(1, -(-counted[0] // VECTORS_PER_BLOCK))
     query_blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
@@ -84,8 +96,9 @@ def top_k(table: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         out = [[], [], []]
         if len(asked) and len(stored) and asked["length"][0].as_py():
-            ids, vectors, cells = stored["vec_id"].to_numpy(), _matrix(stored["v"]), _matrix(stored["cells"])
-            query_ids, wanted = asked["vec_id"].to_numpy(), _matrix(asked["v"])
+            ids, vectors, order = _read(stored)
+            cells = _matrix(stored["cells"])[order]
+            query_ids, wanted, _ = _read(asked)
             for i in range(0, len(wanted), QUERIES_AT_ONCE):
                 part = wanted[i : i + QUERIES_AT_ONCE]
                 least, most = bounds(part, cells, width)
