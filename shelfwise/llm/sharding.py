@@ -5,13 +5,15 @@ other. Boundaries between shards are found without sorting: each pass places a
 few probe keys in every open interval, counts the exact bytes below each probe
 in one distributed aggregation, and keeps the interval around the wanted size.
 A boundary is final once its bytes are within the tolerance. Where one text's
-copies are larger than that, the search goes on inside them by doc_id. Only
-then do the rows move, once, into sorted pieces whose first slot is known from
-the counts.
+copies are larger than that, the search goes on inside them by doc_id. The search
+only looks for the ends of shards, so its plan doesn't grow with the corpus. Then
+the rows move, once, into pieces: a shard's rows of one range of hashes, in several
+parts by doc_id where copies make the range large. The first slot of each piece is
+known from the counts.
 
 Null or empty texts are rows of the overhead size alone. Rows equal in text and
-doc_id stay together. A null doc_id sorts first. Columns of the input named like
-an added column are replaced.
+doc_id stay together. A null doc_id sorts first. An empty table gives an empty one.
+Columns of the input named like an added column are replaced.
 """
 
 from __future__ import annotations
@@ -119,21 +121,34 @@ def shard_documents(
     """``docs`` with ``size``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0, without gaps).
 
     Shards differ from the mean by about ``tolerance`` of it, or by one row. A
-    shard is written by as many tasks as it has pieces of ``piece_bytes``.
+    shard is written in pieces of about ``piece_bytes`` or less. The two tables of
+    ranges and pieces are broadcast: they have some 50 bytes for each piece.
     ``stage`` keeps the sizes and keys, so that the counting passes do not read
     the texts again.
     """
-    keyed = with_shard_keys(docs)
+    keyed = with_shard_keys(docs.drop("_parts", "_before"))
     keys = stage(keyed.select("size", "_hash", "_id"))
     total = sum(b.size for b in histogram(keys, []))
-    pieces = max(1, -(-total // (shards * piece_bytes)))
-    cuts = splitters(keys, [i / (shards * pieces) for i in range(1, shards * pieces)], tolerance * total / shards / 2 / pieces)
-    rows = {r.i: r.n for r in with_interval(keys, cuts, "i").groupBy("i").agg(F.count("*").alias("n")).collect()}
-    first = [sum(rows.get(j, 0) for j in range(i - i % pieces, i)) for i in range(len(cuts) + 1)]
-    order = Window.partitionBy("_piece").orderBy("_hash", "_id")
+    cuts = splitters(keys, [i / shards for i in range(1, shards)], tolerance * total / shards / 2)
+    bits = (total // piece_bytes).bit_length()
+    in_range = lambda df: df.withColumn("_range", F.shiftright("_hash", 64 - bits) if bits else F.lit(0).cast("long"))
+    large = (
+        in_range(keys).groupBy("_range").agg(F.ceil(F.sum("size") / piece_bytes).alias("_parts")).where("_parts > 1")
+    )
+    piece = ["shard", "_range", "_part"]
+
+    def in_pieces(df: DataFrame) -> DataFrame:
+        part = F.coalesce(F.pmod(F.xxhash64("_id"), F.col("_parts")), F.lit(0).cast("long"))
+        return in_range(with_interval(df, cuts, "shard")).join(F.broadcast(large), "_range", "left").withColumn("_part", part).drop("_parts")
+
+    earlier = Window.partitionBy("shard").orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = in_pieces(keys).groupBy(*piece).agg(F.count("*").alias("_n"))
+    first = counts.select(*piece, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    order = Window.partitionBy(*piece).orderBy("_hash", "_id")
     return (
-        with_interval(keyed, cuts, "_piece")
-        .withColumn("slot", F.row_number().over(order) - 1 + F.element_at(F.lit(first), F.col("_piece") + 1))
-        .withColumns({"shard": F.floor(F.col("_piece") / pieces).cast("int"), "slot": F.col("slot").cast("long")})
-        .drop("_hash", "_id", "_piece")
+        in_pieces(keyed)
+        .withColumn("_row", F.row_number().over(order) - 1)
+        .join(F.broadcast(first), piece)
+        .withColumn("slot", (F.col("_before") + F.col("_row")).cast("long"))
+        .drop("_hash", "_id", "_range", "_part", "_row", "_before")
     )

@@ -46,6 +46,20 @@ def test_shards_are_even_and_gapless(spark, texts):
     assert sharding.shard_documents(docs.limit(0), stager(spark, "test")).count() == 0
 
 
+def test_shard_cuts_do_not_grow_with_the_corpus(spark, monkeypatch):
+    # A very long text, repeated rows, null ids and a name that clashes with a column made on the way.
+    rows = [(i % 700 or None, LONG if i == 5 else "copy" if i % 3 else f"text {i}", "x") for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _before string")
+    most, with_interval = [], sharding.with_interval
+    monkeypatch.setattr(sharding, "with_interval", lambda df, keys, name: most.append(len(keys)) or with_interval(df, keys, name))
+    for piece_bytes in (10**9, 200):
+        found = sharding.shard_documents(docs, stager(spark, "test"), shards=3, piece_bytes=piece_bytes).collect()
+        places = Counter((r.shard, r.slot) for r in found)
+        assert len(places) == len(found) == 1400
+        assert all((shard, slot - 1) in places for shard, slot in places if slot)
+    assert max(most) <= 2 * (sharding.PROBES + 2)
+
+
 def test_mix_meets_targets_under_the_cap(spark, texts):
     docs = table(spark, texts)
     rows = mixing.mix_sources(docs, stager(spark, "test")).collect()
@@ -79,6 +93,13 @@ def test_rule_measures_match_brute_force(spark, texts):
     assert sum(r.only for r in report.values()) <= rejected
 
 
+def test_scripts_without_blanks_are_no_long_words(spark):
+    chinese, thai = "这是一个关于天气和城市的普通句子。" * 3, "นี่คือประโยคธรรมดาเกี่ยวกับสภาพอากาศ"
+    texts = [" ".join(f"{chinese}{i}" for i in range(12)), " ".join(f"{thai}{i}" for i in range(12)), " ".join("x" * 30 + str(i) for i in range(12))]
+    rows = quality_rules.rule_ledger(table(spark, texts)).withColumn("fails", quality_rules.fails(2)).orderBy("doc_id").collect()
+    assert [r.fails for r in rows] == [False, False, True]
+
+
 def test_discriminant_separates_and_handles_missing_labels(spark, texts):
     junk = [f"SYMBOLS ### $$$ {'%' * i} !!! A| B| C|" for i in range(30)]
     labelled = spark.createDataFrame([(i, t, int(i < len(texts))) for i, t in enumerate([*texts, *junk])], "doc_id long, text string, quality int")
@@ -122,7 +143,33 @@ def test_changed_licenses_score_less_than_whole_ones():
         changed = whole.replace("conditions", "conditions and never for profit", 1)
         opening = license_scan.OPENINGS[label]
         found = [license_scan.scan(t.encode())[5:] for t in (whole, changed, opening, whole.rsplit(" ", 1)[0])]
-        assert found == [(label, 1.0), (label, 0.75) if label == "mit" else ("", 0.0), (label, 0.75), (label, 0.75)]
+        modified = (f"{label}-modified", 0.75)
+        assert found == [(label, 1.0), modified if label == "mit" else ("", 0.0), modified, modified]
+
+
+def test_common_licenses_are_named_with_their_version():
+    for text, label in {
+        "Apache License Version 2.0, January 2004": "apache-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc-4.0",
+        "CC BY-NC-SA 3.0": "cc-by-nc-sa-3.0",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "gpl-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2.0",
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": "lgpl-2.1",
+        "GPLv3": "gpl-3.0", "CC0 1.0 Universal": "cc0-1.0",
+    }.items():
+        labels, score = license_scan.scan(text.encode())[5:]
+        assert set(labels.split(",")) - {"gpl", "cc-by"} == {label} and score == 1.0, text
+    assert license_scan.scan(b"apache 2 0, general license version 3, attribution 4.0")[5:] == ("", 0.0)
+
+
+def test_many_notices_in_a_long_text(spark):
+    notice = "All rights reserved. CC BY-NC 4.0, general public license, copyright by all; "
+    text = "x " + notice * 15_000
+    rows = license_scan.scan_licenses(table(spark, [text, text, None])).withColumnRenamed("size", "other").orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_base, r.first_word, r.last_word) for r in rows] == [(1 + 14 * 15_000, 45_000, 1, 1 + 14 * 14_999 + 8)] * 2 + [(0, 0, None, None)]
+    assert rows[0].labels == "cc-by,cc-by-nc-4.0,copyright,gpl,reserved"
+    assert license_scan.scan_licenses(table(spark, [text]).limit(0)).count() == 0
 
 
 def test_near_duplicates_by_brute_force(spark):
@@ -264,3 +311,6 @@ def test_vector_search_by_brute_force(spark):
             expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
     assert {tuple(r) for r in vector_search.top_k(table_, table_.where("vec_id % 10 = 0")).collect()} == expected
     assert vector_search.top_k(table_.limit(0), table_.limit(0)).count() == 0
+    unnamed = spark.createDataFrame([(None, [9] * 8)], "vec_id long, v array<long>")
+    repeated = table_.union(table_).union(unnamed)
+    assert {tuple(r) for r in vector_search.top_k(repeated, repeated.where("vec_id % 10 = 0 or vec_id is null")).collect()} == expected
