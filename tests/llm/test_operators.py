@@ -202,6 +202,7 @@ def test_edit_distance_equals_the_table(spark):
     pairs = [(a, a[:9] + word()[:3] + a[11:] if i % 2 else word()) for i, a in enumerate(word() for _ in range(400))]
     rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.levenshtein("a", "b").alias("d")).collect()
     assert [line_dedup.edit_distance(r.a, r.b) for r in rows] == [r.d for r in rows]
+    assert line_dedup.edit_distances([r.a for r in rows], [r.b for r in rows]).tolist() == [r.d for r in rows]
 
 
 def test_repeated_lines_keep_their_first_occurrence(spark):
@@ -230,6 +231,25 @@ def test_lines_with_changed_words_are_found(spark):
     assert sum(alike) > 300 and sum(dropped) >= 0.99 * sum(alike)
 
 
+def test_lines_with_typos_are_found_up_to_the_limit(spark):
+    # Made-up lines, with typos put in on purpose: exactly 10 in 100 characters, in most of the words.
+    rng = random.Random(13)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines, copies = [], []
+    for size in (100, 200, 400):
+        for _ in range(60):
+            line = "".join(rng.choices(letters + "    ", k=size - 1)).replace("  ", " x") + "."
+            copy = list(line)
+            for at in rng.sample([i for i, c in enumerate(line) if c in letters], size // 10):
+                copy[at] = rng.choice(letters.replace(copy[at], ""))
+            lines.append(line)
+            copies.append("".join(copy))
+    assert line_dedup.alike(lines, copies).all() and not line_dedup.alike(lines, [c + "!" * len(c) for c in copies]).any()
+    found = {r.doc_id: r.lines_dropped for r in line_dedup.drop_repeated_lines(table(spark, lines + copies), stager(spark, "test")).collect()}
+    dropped = [found[len(lines) + i] for i in range(len(lines))]
+    assert sum(found.values()) == sum(dropped) >= 0.9 * len(lines)
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # The people, addresses and numbers here are made up for this test.
     texts = [None, "", "no data in version 1.2.3 of 2020", "Mail ann.b7@mail.test.org or +1 (202) 555-0143", "ann.b7@mail.test.org and Frau Maria Muster, card 4111 1111 1111 1111, 10.1.2.3"]
