@@ -1,5 +1,6 @@
 """Jobs without a single SQL statement, checked against brute force or exact round trips."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from shelfwise.plans.context import Plan
 from shelfwise.sources.incremental import IncrementalSalesLoader, arrival_batches
 from shelfwise.sources.request_table import RequestTable
 from shelfwise.sources.requests import current_requests
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import SCHEMAS, read_table
 from tests.support import duck, rows, spark_rows
 
 
@@ -118,6 +119,17 @@ def test_incremental_load_survives_restart(spark, sf001):
     assert got == spark_rows(jobs.ingest_sales(spark, sf001))
 
 
+def test_incremental_load_drops_repeats_that_come_in_later_batches(spark):
+    at = lambda d: dt.datetime(2025, 1, d, 12)
+    line = lambda i, d, code="1": (i, dt.date(2025, 1, d), "w", code, None, 1.0, None, at(d))
+    batches = [[line(1, 1), line(2, 3), line(3, 3, None)], [line(4, 9), line(5, 9, None)], [line(2, 3), line(3, 3, None), line(5, 9, None), line(6, 10)]]
+    loader = IncrementalSalesLoader(spark, os.path.join(tempfile.mkdtemp(prefix="inc-"), "load"))
+    for number, lines in enumerate(batches):
+        loader.load_batch(number, spark.createDataFrame(lines, SCHEMAS["sale_records"]))
+    assert sorted(r.line_id for r in loader.table().collect()) == [1, 2, 4, 6]
+    assert sorted(r.line_id for r in loader.quarantine().collect()) == [3, 5]
+
+
 def test_approx_distinct_within_bound(spark, sf001):
     est = {(r.branch_id, r.year, r.month): r.codes_estimate for r in jobs.approx_distinct_products(spark, sf001).collect()}
     exact = {(r.branch_id, r.year, r.month): r.codes for r in jobs.monthly_sales_by_branch(spark, sf001).collect()}
