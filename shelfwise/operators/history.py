@@ -33,11 +33,21 @@ def _span(history: DataFrame) -> tuple[Column, Column]:
     return tuple(F.lit(m).cast("int") for m in span)
 
 
-def _series(month: Column, values: list[str], first: Column, last: Column) -> Column:
-    """All months from first to last, each with the sums of its rows (0 for none)."""
-    rows = F.map_from_entries(F.collect_list(F.struct(month, F.struct(*values))))
+def _once(value: Column | str) -> Column:
+    """A value that later steps read instead of working it out again, for each month and wherever they name it."""
+    return F.explode(F.array(value))
+
+
+def _series(monthly: DataFrame, values: list[str], first: Column, last: Column) -> DataFrame:
+    """``_m`` per place and product: all months from first to last, each with the values of its row (0 for none).
+
+    ``first`` may use ``_earliest``, the product's first month.
+    """
+    keys = monthly.columns[:2]
+    months = monthly.groupBy(*keys).agg(F.collect_list(F.struct("_month", F.struct(*values))).alias("_rows"), F.min("_month").alias("_earliest"))
+    months = months.select(*keys, "_earliest", _once(F.map_from_entries("_rows")).alias("_rows"))
     none = F.struct(*[F.lit(0).cast("decimal(28,2)" if v == "_stock" or v == "_sold" else "double").alias(v) for v in values])
-    return F.transform(F.sequence(first, last), lambda m: F.coalesce(F.try_element_at(rows, m), none))
+    return months.select(*keys, _once(F.transform(F.sequence(first, last), lambda m: F.coalesce(F.try_element_at("_rows", m), none))).alias("_m"))
 
 
 def stock_age(history: DataFrame, sale_records: DataFrame) -> DataFrame:
@@ -60,9 +70,7 @@ def stock_age(history: DataFrame, sale_records: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c), zero).cast("decimal(28,2)").alias(c) for c in ("_stock", "_sold")]
     )
     # Only what is in stock in the last month can have an age.
-    months = monthly.groupBy("warehouse", "sku").agg(
-        _series(F.col("_month"), ["_stock", "_sold"], first, last).alias("_m"), F.max(F.when(F.col("_month") == last, F.col("_stock"))).alias("_now")
-    ).where(F.col("_now") > 0)
+    months = _series(monthly, ["_stock", "_sold"], first, last).withColumn("_now", F.element_at("_m", -1)["_stock"]).where(F.col("_now") > 0)
     before = lambda i: F.when(i > 0, F.get("_m", i - 1)["_stock"]).otherwise(zero)
     delivered = F.transform("_m", lambda m, i: F.greatest(m["_stock"] - before(i) + m["_sold"], zero).cast("decimal(38,2)"))
     rest = F.col("_now").cast("decimal(38,2)")
@@ -106,15 +114,15 @@ def lost_sales(history: DataFrame, sale_records: DataFrame, locations: DataFrame
     monthly = held.unionByName(sold).groupBy("branch_id", "sku", "_month").agg(
         *[F.coalesce(F.round(F.sum(c), 6), F.lit(0.0)).alias(c) for c in ("_value", "_units")]
     )
-    months = monthly.groupBy("branch_id", "sku").agg(_series(F.col("_month"), ["_value", "_units"], F.min("_month"), last).alias("_m"))
+    months = _series(monthly, ["_value", "_units"], F.col("_earliest"), last)
     empty = F.transform("_m", lambda m, i: (i > 0) & (m["_value"] <= 0) & (F.get("_m", i - 1)["_value"] <= 0))
-    marked = months.select("branch_id", "sku", F.transform(F.arrays_zip(F.col("_m").alias("m"), empty.alias("e")), lambda z: F.struct(z["m"]["_units"].alias("units"), z["e"].alias("empty"))).alias("_m"))
+    marks = F.transform(F.arrays_zip(F.col("_m").alias("m"), empty.alias("e")), lambda z: F.struct(z["m"]["_units"].alias("units"), z["e"].alias("empty")))
+    marked = months.select("branch_id", "sku", _once(marks).alias("_m"))
     full = F.filter("_m", lambda m: ~m["empty"])
     add = lambda items, of: F.aggregate(items, F.lit(0.0), lambda s, m: s + of(m))
-    usual = add(full, lambda m: m["units"]) / F.size(full)
+    usual = marked.select("*", _once(add(full, lambda m: m["units"]) / F.size(full)).alias("usual_qty"))
     loss = lambda m: F.when(m["empty"] & (F.col("usual_qty") - m["units"] >= LEAST_LOSS), F.col("usual_qty") - m["units"]).otherwise(0.0)
     return (
-        marked.withColumn("usual_qty", usual)
-        .select("branch_id", "sku", F.size(F.filter("_m", lambda m: m["empty"])).alias("empty_months"), "usual_qty", add(F.col("_m"), loss).alias("lost_qty"))
-        .where(F.col("lost_qty") > 0)
+        usual.select("*", _once(add(F.col("_m"), loss)).alias("lost_qty")).where(F.col("lost_qty") > 0)
+        .select("branch_id", "sku", F.size(F.filter("_m", lambda m: m["empty"])).alias("empty_months"), "usual_qty", "lost_qty")
     )
