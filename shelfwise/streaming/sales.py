@@ -33,7 +33,8 @@ def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
 def new_lines(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
     """The lines of a micro-batch that no earlier batch had, as written to the ``lines`` table."""
     spark, path = batch.sparkSession, os.path.join(out_root, "lines")
-    lines = batch.dropDuplicates(["line_id"])
+    # Few lines repeat, so they are brought together first and sorted once, not before the shuffle too.
+    lines = batch.repartition("line_id").dropDuplicates(["line_id"])
     if batch_id > 0:
         first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         earlier = (
@@ -77,7 +78,7 @@ def run_monthly_sales_stream(
             "month": F.month("sale_date"),
             "too_late": month_close_too_late(),
         }
-    )
+    ).select("line_id", "loaded_at", "branch_id", "year", "month", "too_late", "quantity", "cogs")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = new_lines(batch, out_root, batch_id)
