@@ -127,7 +127,7 @@ def run_daily_warehouse_stream(
     """Run the daily per-warehouse sales stream over all files present, then stop."""
     lines = sales_stream(spark, source_dir, files_per_batch).where(
         F.col("warehouse").isNotNull() & F.col("sale_date").isNotNull()
-    ).withColumn("late", day_late(late_days))
+    ).select("line_id", "loaded_at", "warehouse", "sale_date", day_late(late_days).alias("late"), "quantity", "cogs")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = new_lines(batch, out_root, batch_id)
