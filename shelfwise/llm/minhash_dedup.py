@@ -29,6 +29,7 @@ KEYS = 8
 COMMON = 100
 LONG_LIST, KEPT_LONG = 32, 512
 SHINGLES_AT_ONCE = 1_000_000
+MARKS = 1 << 24
 ODD = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio as a 64-bit fraction
 MARGIN = 0.12  # nearly four standard errors of the estimate from ``KEPT`` hashes
 
@@ -164,9 +165,22 @@ def candidates(rows: DataFrame, similarity: float) -> DataFrame:
     return meet_in_blocks(rows, ["n", "keys", "sketch"], lambda group: similar_pairs(group, similarity))
 
 
+def marked(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in the only column of ``ids``, and a few others, without moving rows between tasks.
+
+    Each id marks one of ``MARKS`` bits by its hash. All tasks get the bits, whose size stays the same for any corpus.
+    """
+    bit = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(MARKS))
+    word, place = lambda c: F.floor(bit(c) / 64), lambda c: (bit(c) % 64).cast("int")
+    ids = ids.toDF("_id")
+    marks = ids.groupBy(word("_id").alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place("_id"))).alias("_marks"))
+    found = rows.join(F.broadcast(marks), word(column) == F.col("_word")).where(F.getbit("_marks", place(column)) == 1)
+    return found.select(rows.columns)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"), F.size("shingles").alias(f"n_{c}"))
+    side = lambda c: marked(sets, "id", pairs.select(c)).select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"), F.size("shingles").alias(f"n_{c}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").where(overlap("set_a", "set_b", "n_a", "n_b") >= similarity).select("a", "b")
 
 
@@ -179,20 +193,27 @@ def near_duplicates(docs: DataFrame, stage: Stage, similarity: float = 0.8, size
     }).withColumnRenamed("id", "doc_id"))
     same = ["n_shingles", "digest"]
     classes = stage(base.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).where("id is not null"))
-    sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch", F.col("n_shingles").alias("n")).join(classes.select("id"), "id"))
+    sketches = stage(base.select(F.col("doc_id").alias("id"), "sketch").join(classes.select("id"), "id"))
+    members = stage(base.select("doc_id", *same))
+    stage.done(base)
 
     keys = stage(list_keys(sketches, stage))
+    stage.done(sketches)
     lists = keys.select("id", "weight", F.explode("keys").alias("key"))
     shared = lists.groupBy("key").count().where("count > 1").select("key")
     lists = stage(lists.join(shared, "key"))
-    listed = lists.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(listed, "doc_id", "left_semi")
+    texts = marked(docs.select("doc_id", "text"), "doc_id", lists.select("id"))
     sets = stage(map_shingles(texts, size, {"shingles": ("array<long>", lambda shingles: shingles)}))
-    confirm = lambda pairs: confirmed(pairs, sets, similarity)
-    compare = lambda rows: confirm(candidates(rows.join(keys.select("id", "keys"), "id").join(sets, "id"), similarity).distinct())
+    confirm = lambda pairs: confirmed(stage(pairs), sets, similarity)
+
+    def compare(rows: DataFrame) -> DataFrame:
+        rows = stage(rows)
+        known = keys.select("id", "keys").join(marked(sets, "id", rows.select("id")), "id")
+        return confirm(candidates(rows.join(known, "id"), similarity).distinct())
+
     found = link_groups(lists, compare, confirm, stage)
     named = classes.join(found, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return stage.last(
-        base.select("doc_id", *same).join(named, same, "left")
+        members.join(named, same, "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )

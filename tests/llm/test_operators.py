@@ -196,6 +196,31 @@ def test_near_duplicates_by_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_sketches_are_removed_before_links_are_searched(spark, monkeypatch):
+    stage, seen, search = stager(spark, "test"), [], minhash_dedup.link_groups
+    done = stage.done
+
+    def record(table):
+        seen.append(table.columns)
+        done(table)
+        with pytest.raises(Exception):
+            table.count()
+
+    monkeypatch.setattr(stage, "done", record)
+    monkeypatch.setattr(minhash_dedup, "link_groups", lambda *args: (seen.append("search"), search(*args))[1])
+    words = " ".join(f"w{i}" for i in range(60))
+    found = minhash_dedup.near_duplicates(table(spark, [words, "other", words + " more"]), stage).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 1, 2: 0}
+    assert seen[-1] == "search" and sum("sketch" in columns for columns in seen[:-1]) == 2
+
+
+def test_marked_rows_hold_all_that_are_listed(spark):
+    docs = spark.range(-5000, 5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    listed = spark.range(-5000, 5000, 7)
+    found = {r.doc_id for r in minhash_dedup.marked(docs, "doc_id", listed).collect()}
+    assert found >= set(range(-5000, 5000, 7)) and len(found) < 1500
+
+
 def test_edit_distance_equals_the_table(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abé ", k=rng.randint(0, 90)))
